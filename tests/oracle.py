@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -40,8 +40,16 @@ def _norm(v):
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return f"{x:.3f}"
+    if isinstance(x, tuple):
+        return tuple(_coarse(v) for v in x)
+    return x
+
+
 def _sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(_coarse(x))) for x in row)
 
 
 def spark_rows(df):
@@ -72,4 +80,6 @@ def assert_same_rows(df, con, sql, tol=1e-6):
     want = duck_rows(con, sql, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert _close(g, w, tol), f"row differs:\n spark  {g}\n duckdb {w}"
+        if not _close(g, w, tol):
+            detail = [(i, a, b) for i, (a, b) in enumerate(zip(g, w)) if not _close(a, b, tol)]
+            raise AssertionError(f"row differs in columns {str(detail)[:600]}\n spark  {str(g)[:300]}")
