@@ -1,0 +1,124 @@
+"""The fitted forecaster: feature pipeline, Transformer weights, settings and I/O.
+
+``ForecasterModel.transform`` scores a DataFrame of context matrices on the
+executors: features are column expressions, the network runs in
+``mapInPandas`` on Arrow batches with the weights shipped once per executor as a
+broadcast variable, and forecasts are unscaled back to mg/dL with a column
+expression. Nothing but the model itself passes through the driver.
+
+Saved models are two small Parquet tables written through Spark (so any shared
+file system works): ``meta`` (settings and fitted statistics as JSON) and
+``weights`` (one row per tensor).
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from glucospark.models import transformer as tf
+from glucospark.operators.features import FeaturePipelineModel
+from glucospark.session import ship_package
+
+
+def params_to_rows(params: dict[str, np.ndarray]) -> list[tuple]:
+    return [(k, list(v.shape), v.astype(np.float32).tobytes()) for k, v in params.items()]
+
+
+def rows_to_params(rows) -> dict[str, np.ndarray]:
+    return {
+        r["name"]: np.frombuffer(r["data"], dtype=np.float32).reshape(r["shape"]).copy() for r in rows
+    }
+
+
+def matrices(series: pd.Series, width: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stack a column of nested lists into ``(n, length, width)``; flags rows that are NULL."""
+    ok = np.array([v is not None for v in series], dtype=bool)
+    out = np.zeros((len(series), length, width), dtype=np.float32)
+    for i, v in enumerate(series):
+        if v is not None:
+            out[i] = np.asarray([np.asarray(r, dtype=np.float32) for r in v], dtype=np.float32)
+    return out, ok
+
+
+@dataclass
+class ForecasterModel:
+    variant: str
+    config: tf.ModelConfig
+    pipeline: FeaturePipelineModel
+    params: dict[str, np.ndarray]
+    context_steps: int
+    horizon: int = 12
+    channels: list[str] = field(default_factory=lambda: ["cgm", "basal", "meal_bolus", "bolus"])
+    _broadcast: object = None
+
+    def _weights(self, spark: SparkSession):
+        if self._broadcast is None:
+            ship_package(spark)
+            self._broadcast = spark.sparkContext.broadcast(self.params)
+        return self._broadcast
+
+    def predict_scaled(self, df: DataFrame, features_col: str, out_col: str = "z") -> DataFrame:
+        """Add the network's scaled forecasts for a column of feature matrices."""
+        spark = df.sparkSession
+        bc = self._weights(spark)
+        cfg = self.config
+        length, width = self.context_steps, cfg.input_dim
+        keep = [f for f in df.schema.fields if f.name != features_col]
+        schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in keep] + [f"`{out_col}` array<double>"])
+        names = [f.name for f in keep]
+
+        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            params = bc.value
+            for pdf in batches:
+                x, ok = matrices(pdf[features_col], width, length)
+                out = pdf[names].copy()
+                preds = [None] * len(pdf)
+                if ok.any():
+                    z = tf.predict(params, x[ok], cfg).astype(np.float64)
+                    for j, i in enumerate(np.flatnonzero(ok)):
+                        preds[i] = z[j].tolist()
+                out[out_col] = preds
+                yield out
+
+        return df.mapInPandas(score, schema)
+
+    def transform(self, df: DataFrame, x_col: str = "x", out_col: str = "predicted_cgm") -> DataFrame:
+        """Forecast ``horizon`` glucose values in mg/dL for each context matrix in ``x_col``."""
+        feats = df.withColumn("_features", self.pipeline.features_col(x_col))
+        scored = self.predict_scaled(feats, "_features", "_z")
+        return scored.withColumn(out_col, self.pipeline.target_scaler.inverse_col("_z")).drop("_z")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        meta = {
+            "variant": self.variant,
+            "config": self.config.to_dict(),
+            "pipeline": self.pipeline.to_json(),
+            "context_steps": self.context_steps,
+            "horizon": self.horizon,
+            "channels": self.channels,
+        }
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.parquet(f"{path}/meta")
+        spark.createDataFrame(params_to_rows(self.params), "name string, shape array<int>, data binary").write.parquet(
+            f"{path}/weights"
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ForecasterModel:
+        meta = json.loads(spark.read.parquet(f"{path}/meta").first()["meta"])
+        params = rows_to_params(spark.read.parquet(f"{path}/weights").collect())
+        return cls(
+            meta["variant"],
+            tf.ModelConfig(**meta["config"]),
+            FeaturePipelineModel.from_json(meta["pipeline"]),
+            params,
+            meta["context_steps"],
+            meta["horizon"],
+            meta["channels"],
+        )

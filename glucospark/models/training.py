@@ -1,0 +1,246 @@
+"""Data-parallel training of the forecaster on Spark.
+
+Every epoch is one round of local training followed by a distributed average
+(federated averaging, McMahan et al., 2017):
+
+1. the current weights and Adam moments are broadcast;
+2. training windows are grouped into shards of at most ``rows_per_shard``
+   windows; each shard (one ``applyInPandas`` group) reshuffles its windows with
+   ``xxhash64(key, seed, epoch)``, cuts them into batches of 64 (the last one may
+   be short) and runs Adam on them;
+3. each shard emits its state in fixed-size chunks weighted by its row count,
+   and a second ``applyInPandas`` grouped by chunk sums them, so the driver
+   receives exactly one averaged model however many shards there are;
+4. the validation loss (mean absolute error in scaled units) is an aggregate
+   over distributed scoring.
+
+With one shard (up to ``rows_per_shard`` training windows) this is ordinary
+serial mini-batch training. The driver applies the schedule: the rate is cut
+tenfold after the fourth consecutive epoch whose loss is not below the best by
+more than a relative 1e-4, training stops after seven epochs without a strictly
+lower loss or at ``max_epochs``, and the best epoch's weights are kept.
+"""
+
+from __future__ import annotations
+
+import math
+import time
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from glucospark.models import transformer as tf
+from glucospark.models.forecaster import ForecasterModel, matrices
+from glucospark.operators.features import FeaturePipelineModel
+from glucospark.session import materialize, ship_package
+
+CHUNK = 1 << 20
+
+
+@dataclass(frozen=True)
+class TrainSettings:
+    learning_rate: float = 1e-4
+    batch_size: int = 64
+    max_epochs: int = 100
+    lr_patience: int = 3
+    lr_factor: float = 0.1
+    lr_threshold: float = 1e-4
+    stop_patience: int = 7
+    seed: int = 42
+    rows_per_shard: int = 4096
+
+
+class PlateauSchedule:
+    """Cut the rate when the loss stops improving by more than a relative threshold."""
+
+    def __init__(self, lr: float, patience: int, factor: float, threshold: float):
+        self.lr, self.patience, self.factor, self.threshold = lr, patience, factor, threshold
+        self.best = math.inf
+        self.bad = 0
+
+    def step(self, loss: float) -> float:
+        if loss < self.best * (1.0 - self.threshold):
+            self.best, self.bad = loss, 0
+        else:
+            self.bad += 1
+        if self.bad > self.patience:
+            self.lr *= self.factor
+            self.bad = 0
+        return self.lr
+
+
+class EarlyStopping:
+    """Stop after ``patience`` epochs without a strictly lower loss; remember the best epoch."""
+
+    def __init__(self, patience: int):
+        self.patience = patience
+        self.best = math.inf
+        self.best_epoch = 0
+        self.bad = 0
+
+    def step(self, epoch: int, loss: float) -> bool:
+        """Record an epoch; True when this epoch is the new best."""
+        if loss < self.best:
+            self.best, self.best_epoch, self.bad = loss, epoch, 0
+            return True
+        self.bad += 1
+        return False
+
+    @property
+    def should_stop(self) -> bool:
+        return self.bad >= self.patience
+
+
+def _pack(params, adam: tf.AdamState, keys) -> np.ndarray:
+    parts = [params[k].ravel() for k in keys] + [adam.m[k].ravel() for k in keys] + [adam.v[k].ravel() for k in keys]
+    return np.concatenate(parts).astype(np.float32)
+
+
+def _unpack(vec: np.ndarray, like: dict[str, np.ndarray], keys, step: int):
+    out, pos = [{}, {}, {}], 0
+    for part in out:
+        for k in keys:
+            n = like[k].size
+            part[k] = vec[pos:pos + n].reshape(like[k].shape).astype(np.float32)
+            pos += n
+    return out[0], tf.AdamState(out[1], out[2], step)
+
+
+def history_schema() -> str:
+    return "epoch int, train_loss double, val_loss double, lr double, seconds double, is_best boolean"
+
+
+@dataclass
+class TrainResult:
+    model: ForecasterModel
+    history: list[tuple]
+    best_epoch: int
+
+
+def train_forecaster(
+    spark: SparkSession,
+    pipeline: FeaturePipelineModel,
+    train: DataFrame,
+    val: DataFrame,
+    config: tf.ModelConfig,
+    context_steps: int,
+    settings: TrainSettings = TrainSettings(),
+    key_cols: tuple[str, ...] = ("subject_id", "day", "window_idx"),
+) -> TrainResult:
+    """Fit the network on windows with ``x`` and ``y``; returns the best-epoch model."""
+    ship_package(spark)
+    keys = list(key_cols)
+
+    def prep(df: DataFrame) -> DataFrame:
+        return df.select(
+            *keys,
+            pipeline.features_col("x").alias("features"),
+            pipeline.target_scaler.transform_col("y").alias("ys"),
+        )
+
+    train_t = materialize(prep(train), "train_features")
+    val_t = materialize(prep(val), "val_features")
+    n_train = train_t.count()
+    if n_train == 0 or val_t.count() == 0:
+        raise ValueError("training needs non-empty train and validation splits")
+    shards = max(1, math.ceil(n_train / settings.rows_per_shard))
+    # Shard membership is fixed; the order inside a shard is reshuffled every epoch.
+    train_t = train_t.withColumn("_shard", F.pmod(F.xxhash64(*keys, F.lit(settings.seed)), F.lit(shards)))
+
+    params = tf.init_params(config, settings.seed)
+    adam = tf.AdamState.zeros_like(params)
+    names = list(params)
+    shapes = {k: v.shape for k, v in params.items()}
+    width, length, horizon = config.input_dim, context_steps, config.horizon
+
+    schedule = PlateauSchedule(settings.learning_rate, settings.lr_patience, settings.lr_factor, settings.lr_threshold)
+    stopper = EarlyStopping(settings.stop_patience)
+    history, best_params = [], None
+    sc = spark.sparkContext
+
+    for epoch in range(1, settings.max_epochs + 1):
+        t0 = time.time()
+        lr = schedule.lr
+        state = sc.broadcast((_pack(params, adam, names), adam.step))
+        ordered = train_t.withColumn("_order", F.xxhash64(*keys, F.lit(settings.seed), F.lit(epoch)))
+
+        run_shard = _shard_trainer(epoch, lr, state, names, shapes, config, settings, keys, length)
+        shard_schema = "chunk int, weight double, steps long, loss_sum double, data binary"
+        shard_out = ordered.groupBy("_shard").applyInPandas(run_shard, shard_schema)
+        merged = shard_out.groupBy("chunk").applyInPandas(_average_chunk, shard_schema).collect()
+        merged.sort(key=lambda r: r["chunk"])
+        vec = np.concatenate([np.frombuffer(r["data"], dtype=np.float32) for r in merged])
+        params, adam = _unpack(vec, params, names, int(merged[0]["steps"]))
+        train_loss = merged[0]["loss_sum"] / n_train
+        state.unpersist()
+
+        model = ForecasterModel(pipeline.variant, config, pipeline, params, context_steps)
+        val_loss = scaled_l1(model, val_t)
+        if model._broadcast is not None:
+            model._broadcast.unpersist()
+        improved = stopper.step(epoch, val_loss)
+        if improved:
+            best_params = {k: v.copy() for k, v in params.items()}
+        history.append((epoch, float(train_loss), float(val_loss), float(lr), time.time() - t0, False))
+        schedule.step(val_loss)
+        if stopper.should_stop:
+            break
+
+    history = [(e, tr, va, lr, s, e == stopper.best_epoch) for (e, tr, va, lr, s, _b) in history]
+    best = ForecasterModel(pipeline.variant, config, pipeline, best_params, context_steps)
+    return TrainResult(best, history, stopper.best_epoch)
+
+
+def _shard_trainer(epoch, lr, state, names, shapes, config, settings, keys, length):
+    """The per-shard training function for one epoch (runs in an executor)."""
+    width, horizon = config.input_dim, config.horizon
+
+    def run_shard(pdf: pd.DataFrame) -> pd.DataFrame:
+        vec, step = state.value
+        like = {k: np.empty(shapes[k], np.float32) for k in names}
+        p, st = _unpack(vec, like, names, step)
+        pdf = pdf.sort_values(["_order", *keys], kind="mergesort")
+        x, _ = matrices(pdf["features"], width, length)
+        y = np.asarray([np.asarray(v, dtype=np.float32) for v in pdf["ys"]], dtype=np.float32).reshape(-1, horizon)
+        rng = np.random.default_rng([settings.seed, epoch, int(pdf["_shard"].iloc[0])])
+        loss_sum = 0.0
+        for b in range(0, len(pdf), settings.batch_size):
+            xb, yb = x[b:b + settings.batch_size], y[b:b + settings.batch_size]
+            pred, cache = tf.forward(p, xb, config, rng=rng, keep_cache=True)
+            loss, dpred = tf.l1_loss_and_grad(pred, yb)
+            grads = tf.backward(p, cache, dpred, config)
+            tf.adam_update(p, grads, st, lr)
+            loss_sum += loss * len(xb)
+        out = _pack(p, st, names)
+        n = len(pdf)
+        rows = [
+            (c, float(n), int(st.step), loss_sum, out[c * CHUNK:(c + 1) * CHUNK].tobytes())
+            for c in range(math.ceil(out.size / CHUNK))
+        ]
+        return pd.DataFrame(rows, columns=["chunk", "weight", "steps", "loss_sum", "data"])
+
+    return run_shard
+
+
+def _average_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Row-weighted average of one chunk of the shards' states."""
+    total = pdf["weight"].sum()
+    acc = None
+    for w, data in zip(pdf["weight"], pdf["data"]):
+        v = np.frombuffer(data, dtype=np.float32).astype(np.float64) * (w / total)
+        acc = v if acc is None else acc + v
+    return pd.DataFrame(
+        [(int(pdf["chunk"].iloc[0]), float(total), int(pdf["steps"].max()),
+          float(pdf["loss_sum"].sum()), acc.astype(np.float32).tobytes())],
+        columns=["chunk", "weight", "steps", "loss_sum", "data"],
+    )
+
+
+def scaled_l1(model: ForecasterModel, features: DataFrame) -> float:
+    """Mean absolute error in scaled units over all windows and horizons."""
+    scored = model.predict_scaled(features.select("features", "ys"), "features", "z")
+    pairs = scored.select(F.explode(F.arrays_zip("z", "ys")).alias("p"))
+    return float(pairs.agg(F.avg(F.abs(F.col("p.z") - F.col("p.ys")))).first()[0])

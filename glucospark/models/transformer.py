@@ -1,0 +1,278 @@
+"""A Transformer-encoder forecaster in NumPy, with its backward pass.
+
+This is the per-batch arithmetic that runs inside executor tasks; Spark decides
+which windows a task sees (``models.training``, ``models.scoring``).
+
+Architecture (post-norm encoder, no causal mask):
+
+* input: ``h = (x W_in + b_in) * sqrt(d)``; with sinusoidal positions,
+  ``sin(p w_i)`` is added to dimension ``2i`` and ``cos(p w_i)`` to ``2i + 1``
+  with ``w_i = 10000^(-2i/d)``, followed by dropout;
+* each layer: ``u = LN(h + drop(attn(h)))`` then ``h = LN(u + drop(W2 drop(relu(W1 u))))``;
+  attention projects Q, K and V with one matrix laid out as (Q/K/V, head, dim),
+  applies dropout to the softmax weights, and with rotary positions rotates
+  adjacent pairs of every head's Q and K dimensions (base 10000) instead of
+  adding a position signal;
+* output: ``h W_out + b_out`` per step; the outputs at the last ``H`` context
+  steps are the forecasts for the next ``H`` steps (one pass, no feedback).
+
+Loss is the mean absolute error on scaled targets; ``Adam`` follows the usual
+bias-corrected update.
+"""
+
+from __future__ import annotations
+
+from dataclasses import asdict, dataclass
+
+import numpy as np
+
+LN_EPS = 1e-5
+
+
+@dataclass(frozen=True)
+class ModelConfig:
+    input_dim: int = 4
+    d_model: int = 256
+    n_heads: int = 8
+    n_layers: int = 4
+    d_ff: int = 1024
+    dropout: float = 0.1
+    positions: str = "sinusoidal"  # or "rotary"
+    horizon: int = 12
+    max_len: int = 5000
+
+    def to_dict(self) -> dict:
+        return asdict(self)
+
+    @property
+    def head_dim(self) -> int:
+        if self.d_model % self.n_heads:
+            raise ValueError("d_model must be divisible by n_heads")
+        return self.d_model // self.n_heads
+
+
+def init_params(cfg: ModelConfig, seed: int = 42, dtype=np.float32) -> dict[str, np.ndarray]:
+    rng = np.random.default_rng(seed)
+
+    def linear(fan_in, fan_out):
+        bound = 1.0 / np.sqrt(fan_in)
+        return (rng.uniform(-bound, bound, (fan_in, fan_out)).astype(dtype),
+                rng.uniform(-bound, bound, (fan_out,)).astype(dtype))
+
+    d, ff = cfg.d_model, cfg.d_ff
+    p = {}
+    p["in_w"], p["in_b"] = linear(cfg.input_dim, d)
+    for i in range(cfg.n_layers):
+        limit = np.sqrt(6.0 / (d + 3 * d))
+        p[f"l{i}.qkv_w"] = rng.uniform(-limit, limit, (d, 3 * d)).astype(dtype)
+        p[f"l{i}.qkv_b"] = np.zeros(3 * d, dtype)
+        p[f"l{i}.o_w"], _ = linear(d, d)
+        p[f"l{i}.o_b"] = np.zeros(d, dtype)
+        p[f"l{i}.ln1_g"], p[f"l{i}.ln1_b"] = np.ones(d, dtype), np.zeros(d, dtype)
+        p[f"l{i}.ff1_w"], p[f"l{i}.ff1_b"] = linear(d, ff)
+        p[f"l{i}.ff2_w"], p[f"l{i}.ff2_b"] = linear(ff, d)
+        p[f"l{i}.ln2_g"], p[f"l{i}.ln2_b"] = np.ones(d, dtype), np.zeros(d, dtype)
+    p["out_w"], p["out_b"] = linear(d, 1)
+    return p
+
+
+def param_count(params: dict[str, np.ndarray]) -> int:
+    return int(sum(v.size for v in params.values()))
+
+
+def sinusoidal_table(length: int, d: int) -> np.ndarray:
+    pos = np.arange(length)[:, None]
+    freq = np.exp(np.arange(0, d, 2) * (-np.log(10000.0) / d))
+    pe = np.zeros((length, d))
+    pe[:, 0::2] = np.sin(pos * freq)
+    pe[:, 1::2] = np.cos(pos * freq)
+    return pe
+
+
+def rotary_tables(length: int, head_dim: int) -> tuple[np.ndarray, np.ndarray]:
+    inv = 1.0 / (10000.0 ** (np.arange(0, head_dim, 2) / head_dim))
+    ang = np.arange(length)[:, None] * inv[None, :]
+    return np.cos(ang), np.sin(ang)
+
+
+def _rotate(t: np.ndarray, cos: np.ndarray, sin: np.ndarray, inverse: bool = False) -> np.ndarray:
+    """Rotate adjacent pairs (2i, 2i+1) of the last axis by the position angle."""
+    s = -sin if inverse else sin
+    even, odd = t[..., 0::2], t[..., 1::2]
+    out = np.empty_like(t)
+    out[..., 0::2] = even * cos - odd * s
+    out[..., 1::2] = even * s + odd * cos
+    return out
+
+
+def _layer_norm(x, g, b):
+    mu = x.mean(-1, keepdims=True)
+    xc = x - mu
+    var = (xc * xc).mean(-1, keepdims=True)
+    inv = 1.0 / np.sqrt(var + np.asarray(LN_EPS, dtype=x.dtype))
+    xhat = xc * inv
+    return xhat * g + b, (xhat, inv)
+
+
+def _layer_norm_back(dy, g, cache):
+    xhat, inv = cache
+    n = xhat.shape[-1]
+    dg = (dy * xhat).reshape(-1, n).sum(0)
+    db = dy.reshape(-1, n).sum(0)
+    dxhat = dy * g
+    dx = inv / n * (n * dxhat - dxhat.sum(-1, keepdims=True) - xhat * (dxhat * xhat).sum(-1, keepdims=True))
+    return dx, dg, db
+
+
+def _mm(x, w):
+    """``x @ w`` over the last axis as one 2-D GEMM (NumPy would loop over leading axes)."""
+    return (x.reshape(-1, x.shape[-1]) @ w).reshape(*x.shape[:-1], w.shape[-1])
+
+
+def _dropout(x, p, rng):
+    if p <= 0.0 or rng is None:
+        return x, None
+    mask = (rng.random(x.shape, dtype=np.float32) >= p).astype(x.dtype) * float(1.0 / (1.0 - p))
+    return x * mask, mask
+
+
+def forward(params, x, cfg: ModelConfig, rng=None, keep_cache: bool = False):
+    """Forecast ``(B, horizon)`` from contexts ``(B, L, C)``; ``rng`` enables dropout."""
+    B, L, _ = x.shape
+    d, H, dh = cfg.d_model, cfg.n_heads, cfg.head_dim
+    p = cfg.dropout if rng is not None else 0.0
+    dtype = params["in_w"].dtype
+    x = x.astype(dtype, copy=False)
+    cache = {"x": x}
+    h = (_mm(x, params["in_w"]) + params["in_b"]) * float(np.sqrt(d))
+    if cfg.positions == "sinusoidal":
+        h = h + sinusoidal_table(L, d).astype(dtype)
+        h, cache["m0"] = _dropout(h, p, rng)
+    else:
+        cos, sin = rotary_tables(L, dh)
+        cos, sin = cos.astype(dtype), sin.astype(dtype)
+        cache["rot"] = (cos, sin)
+    layers = []
+    for i in range(cfg.n_layers):
+        c = {"h_in": h}
+        qkv = (_mm(h, params[f"l{i}.qkv_w"]) + params[f"l{i}.qkv_b"]).reshape(B, L, 3, H, dh)
+        q, k, v = (qkv[:, :, j].transpose(0, 2, 1, 3) for j in range(3))
+        if cfg.positions == "rotary":
+            q, k = _rotate(q, cos, sin), _rotate(k, cos, sin)
+        s = (q @ k.transpose(0, 1, 3, 2)) * float(1.0 / np.sqrt(dh))
+        s = s - s.max(-1, keepdims=True)
+        a = np.exp(s)
+        a /= a.sum(-1, keepdims=True)
+        ad, c["ma"] = _dropout(a, p, rng)
+        o = (ad @ v).transpose(0, 2, 1, 3).reshape(B, L, d)
+        attn = _mm(o, params[f"l{i}.o_w"]) + params[f"l{i}.o_b"]
+        attn, c["m1"] = _dropout(attn, p, rng)
+        u, c["ln1"] = _layer_norm(h + attn, params[f"l{i}.ln1_g"], params[f"l{i}.ln1_b"])
+        f1 = _mm(u, params[f"l{i}.ff1_w"]) + params[f"l{i}.ff1_b"]
+        f1r = np.maximum(f1, 0)
+        f1d, c["m2"] = _dropout(f1r, p, rng)
+        f2 = _mm(f1d, params[f"l{i}.ff2_w"]) + params[f"l{i}.ff2_b"]
+        f2, c["m3"] = _dropout(f2, p, rng)
+        h, c["ln2"] = _layer_norm(u + f2, params[f"l{i}.ln2_g"], params[f"l{i}.ln2_b"])
+        if keep_cache:
+            c.update(q=q, k=k, v=v, a=a, ad=ad, o=o, u=u, f1=f1, f1d=f1d)
+            layers.append(c)
+    out = _mm(h, params["out_w"])[..., 0] + params["out_b"][0]
+    pred = out[:, L - cfg.horizon:]
+    if keep_cache:
+        cache.update(layers=layers, h_last=h, L=L, B=B)
+        return pred, cache
+    return pred
+
+
+def backward(params, cache, dpred, cfg: ModelConfig) -> dict[str, np.ndarray]:
+    """Gradients of a scalar loss given ``dloss / dpred``."""
+    B, L = cache["B"], cache["L"]
+    d, H, dh = cfg.d_model, cfg.n_heads, cfg.head_dim
+    g = {}
+    dout = np.zeros((B, L), dtype=dpred.dtype)
+    dout[:, L - cfg.horizon:] = dpred
+    hl = cache["h_last"]
+    g["out_w"] = hl.reshape(-1, d).T @ dout.reshape(-1, 1)
+    g["out_b"] = np.array([dout.sum()], dtype=dpred.dtype)
+    dh_ = dout[..., None] * params["out_w"][:, 0]
+    for i in reversed(range(cfg.n_layers)):
+        c = cache["layers"][i]
+        dr2, g[f"l{i}.ln2_g"], g[f"l{i}.ln2_b"] = _layer_norm_back(dh_, params[f"l{i}.ln2_g"], c["ln2"])
+        du = dr2
+        df2 = dr2 if c["m3"] is None else dr2 * c["m3"]
+        g[f"l{i}.ff2_w"] = c["f1d"].reshape(-1, cfg.d_ff).T @ df2.reshape(-1, d)
+        g[f"l{i}.ff2_b"] = df2.reshape(-1, d).sum(0)
+        df1 = _mm(df2, params[f"l{i}.ff2_w"].T)
+        if c["m2"] is not None:
+            df1 = df1 * c["m2"]
+        df1 = df1 * (c["f1"] > 0)
+        g[f"l{i}.ff1_w"] = c["u"].reshape(-1, d).T @ df1.reshape(-1, cfg.d_ff)
+        g[f"l{i}.ff1_b"] = df1.reshape(-1, cfg.d_ff).sum(0)
+        du = du + _mm(df1, params[f"l{i}.ff1_w"].T)
+        dr1, g[f"l{i}.ln1_g"], g[f"l{i}.ln1_b"] = _layer_norm_back(du, params[f"l{i}.ln1_g"], c["ln1"])
+        dh_in = dr1
+        dattn = dr1 if c["m1"] is None else dr1 * c["m1"]
+        g[f"l{i}.o_w"] = c["o"].reshape(-1, d).T @ dattn.reshape(-1, d)
+        g[f"l{i}.o_b"] = dattn.reshape(-1, d).sum(0)
+        do = _mm(dattn, params[f"l{i}.o_w"].T).reshape(B, L, H, dh).transpose(0, 2, 1, 3)
+        dad = do @ c["v"].transpose(0, 1, 3, 2)
+        dv = c["ad"].transpose(0, 1, 3, 2) @ do
+        da = dad if c["ma"] is None else dad * c["ma"]
+        a = c["a"]
+        ds = a * (da - (da * a).sum(-1, keepdims=True)) * float(1.0 / np.sqrt(dh))
+        dq = ds @ c["k"]
+        dk = ds.transpose(0, 1, 3, 2) @ c["q"]
+        if cfg.positions == "rotary":
+            cos, sin = cache["rot"]
+            dq, dk = _rotate(dq, cos, sin, inverse=True), _rotate(dk, cos, sin, inverse=True)
+        dqkv = np.stack([dq, dk, dv], axis=0).transpose(1, 3, 0, 2, 4).reshape(B, L, 3 * d)
+        g[f"l{i}.qkv_w"] = c["h_in"].reshape(-1, d).T @ dqkv.reshape(-1, 3 * d)
+        g[f"l{i}.qkv_b"] = dqkv.reshape(-1, 3 * d).sum(0)
+        dh_ = dh_in + _mm(dqkv, params[f"l{i}.qkv_w"].T)
+    if cfg.positions == "sinusoidal" and cache.get("m0") is not None:
+        dh_ = dh_ * cache["m0"]
+    dz = dh_ * float(np.sqrt(d))
+    x = cache["x"]
+    g["in_w"] = x.reshape(-1, x.shape[-1]).T @ dz.reshape(-1, d)
+    g["in_b"] = dz.reshape(-1, d).sum(0)
+    return g
+
+
+def l1_loss_and_grad(pred: np.ndarray, target: np.ndarray) -> tuple[float, np.ndarray]:
+    diff = pred - target.astype(pred.dtype, copy=False)
+    return float(np.abs(diff).mean()), (np.sign(diff) / diff.size).astype(pred.dtype)
+
+
+@dataclass
+class AdamState:
+    m: dict[str, np.ndarray]
+    v: dict[str, np.ndarray]
+    step: int = 0
+
+    @classmethod
+    def zeros_like(cls, params):
+        return cls({k: np.zeros_like(p) for k, p in params.items()},
+                   {k: np.zeros_like(p) for k, p in params.items()}, 0)
+
+
+def adam_update(params, grads, state: AdamState, lr: float, beta1=0.9, beta2=0.999, eps=1e-8) -> None:
+    state.step += 1
+    t = state.step
+    c1, c2 = 1 - beta1 ** t, 1 - beta2 ** t
+    for k, p in params.items():
+        gk = grads[k]
+        m, v = state.m[k], state.v[k]
+        m *= beta1
+        m += (1 - beta1) * gk
+        v *= beta2
+        v += (1 - beta2) * gk * gk
+        p -= (lr * (m / c1) / (np.sqrt(v / c2) + eps)).astype(p.dtype, copy=False)
+
+
+def predict(params, x: np.ndarray, cfg: ModelConfig, batch_size: int = 256) -> np.ndarray:
+    """Forecasts for many contexts, in inference mode (dropout off)."""
+    out = [forward(params, x[i:i + batch_size], cfg) for i in range(0, len(x), batch_size)]
+    if not out:
+        return np.zeros((0, cfg.horizon), dtype=np.float32)
+    return np.concatenate(out, axis=0)

@@ -1,0 +1,186 @@
+"""Training, scoring and comparing the forecaster variants on the prepared windows.
+
+Runs are memoised per session: the scoring, history and round-trip jobs reuse
+the model their training job wrote instead of training again.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from glucospark.functions.metrics import error_aggregates
+from glucospark.models import transformer as tf
+from glucospark.models.forecaster import ForecasterModel
+from glucospark.models.training import TrainSettings, history_schema, train_forecaster
+from glucospark.operators.features import VARIANTS
+from glucospark.operators.windows import WINDOW_KEY
+from glucospark.plans.datasets import prepared_dataset
+from glucospark.plans.features import fitted_pipeline
+from glucospark.session import materialize, new_table_path
+
+KEY = WINDOW_KEY
+
+
+def model_config(variant: str, horizon: int = 12) -> tf.ModelConfig:
+    """The published architecture: width 256, 8 heads, 4 layers, feed-forward 1024."""
+    spec = VARIANTS[variant]
+    return tf.ModelConfig(
+        input_dim=spec.width, d_model=256, n_heads=8, n_layers=4, d_ff=1024,
+        dropout=spec.dropout, positions=spec.positions, horizon=horizon,
+    )
+
+
+@dataclass
+class TrainedRun:
+    variant: str
+    context_steps: int
+    model: ForecasterModel
+    model_path: str
+    history: DataFrame
+    forecasts: DataFrame  # test windows: key, y, predicted_cgm (written table)
+    baseline_mae: float
+    best_epoch: int
+    test_windows: int
+
+
+_RUNS: dict[tuple, TrainedRun] = {}
+
+
+def trained_run(
+    spark: SparkSession,
+    data_dir: str,
+    variant: str,
+    context_steps: int = 60,
+    settings: TrainSettings = TrainSettings(),
+) -> TrainedRun:
+    """Train (once per session) and persist one variant on one context length."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), variant, context_steps, settings)
+    if key in _RUNS:
+        return _RUNS[key]
+    prepared = prepared_dataset(spark, data_dir, context_steps)
+    pipeline = fitted_pipeline(spark, data_dir, variant, context_steps)
+    result = train_forecaster(
+        spark, pipeline, prepared.split("train"), prepared.split("val"),
+        model_config(variant), context_steps, settings,
+    )
+    model_path = new_table_path(spark, f"model_{variant}_{context_steps}")
+    result.model.save(spark, model_path)
+    history = materialize(spark.createDataFrame(result.history, history_schema()), f"history_{variant}_{context_steps}")
+    test = prepared.split("test")
+    forecasts = materialize(
+        result.model.transform(test.select(*KEY, "x", "y")).select(*KEY, "y", "predicted_cgm"),
+        f"forecasts_{variant}_{context_steps}",
+    )
+    last = F.col("x")[context_steps - 1][0]
+    baseline = test.select(last.alias("f"), F.explode("y").alias("a")).agg(
+        F.avg(F.abs(F.col("a") - F.col("f")))
+    ).first()[0]
+    run = TrainedRun(
+        variant, context_steps, result.model, model_path, history, forecasts,
+        float(baseline) if baseline is not None else None, result.best_epoch, prepared.n_test,
+    )
+    _RUNS[key] = run
+    return run
+
+
+def run_summary(run: TrainedRun) -> DataFrame:
+    """One row: held-out error of the run, recomputed from its written test forecasts."""
+    pairs = run.forecasts.select(F.explode(F.arrays_zip("y", "predicted_cgm")).alias("p")).select(
+        F.col("p.y").alias("actual"), F.col("p.predicted_cgm").alias("predicted")
+    )
+    agg = pairs.agg(*error_aggregates())
+    return agg.select(
+        F.lit(run.variant).alias("variant"),
+        F.lit(run.context_steps).cast("int").alias("context_steps"),
+        F.lit(run.test_windows).cast("long").alias("test_windows"),
+        "pairs",
+        F.lit(run.best_epoch).cast("int").alias("best_epoch"),
+        "mae", "rmse", "ape",
+        F.lit(run.baseline_mae).cast("double").alias("baseline_mae"),
+    )
+
+
+def train_forecaster_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the base variant on 60-step windows and report held-out error."""
+    return run_summary(trained_run(spark, data_dir, "base"))
+
+
+def train_forecaster_iob(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the insulin-on-board variant and report held-out error."""
+    return run_summary(trained_run(spark, data_dir, "iob"))
+
+
+def train_forecaster_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the two-component PCA variant and report held-out error."""
+    return run_summary(trained_run(spark, data_dir, "pca"))
+
+
+def train_forecaster_rope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the rotary-position variant and report held-out error."""
+    return run_summary(trained_run(spark, data_dir, "rope"))
+
+
+def train_forecaster_rope_iob_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the rotary, insulin-on-board, three-component PCA variant and report held-out error."""
+    return run_summary(trained_run(spark, data_dir, "rope_iob_pca"))
+
+
+def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-epoch losses, rate and time of the base run."""
+    return trained_run(spark, data_dir, "base").history
+
+
+def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the base model for every 60-step test window."""
+    return trained_run(spark, data_dir, "base").forecasts
+
+
+def score_sequences_rotary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the rotary-position model for every 60-step test window."""
+    return trained_run(spark, data_dir, "rope").forecasts
+
+
+def model_save_load_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the saved pca model before and after reloading it in a new session."""
+    run = trained_run(spark, data_dir, "pca")
+    fresh = spark.newSession()
+    reloaded = ForecasterModel.load(fresh, run.model_path)
+    test = prepared_dataset(spark, data_dir, 60).split("test").select(*KEY, "x")
+    before = run.model.transform(test, out_col="before").drop("x")
+    after = reloaded.transform(test, out_col="after").drop("x")
+    joined = before.join(after, [before[k].eqNullSafe(after[k]) for k in KEY]).select(
+        *[before[k] for k in KEY], "before", "after"
+    )
+    same = F.forall(
+        F.arrays_zip("before", "after"),
+        lambda p: F.abs(p["after"] - p["before"]) <= F.lit(1e-9) * F.greatest(F.abs(p["before"]), F.lit(1e-300)),
+    ) & (F.size("before") == F.size("after"))
+    return joined.withColumn("equal", same)
+
+
+def compare_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five variants on 30, 60 and 120-step contexts, best per context and metric marked."""
+    parts = []
+    for steps in (30, 60, 120):
+        p = prepared_dataset(spark, data_dir, steps)
+        if p.n_train == 0 or p.n_val == 0:
+            continue
+        for variant in VARIANTS:
+            parts.append(run_summary(trained_run(spark, data_dir, variant, steps)))
+    schema = (
+        "context_steps int, variant string, test_windows bigint, mae double, rmse double, ape double, "
+        "best_mae boolean, best_rmse boolean, best_ape boolean"
+    )
+    if not parts:
+        return spark.createDataFrame([], schema)
+    allruns = parts[0]
+    for part in parts[1:]:
+        allruns = allruns.unionByName(part)
+    w = Window.partitionBy("context_steps")
+    return allruns.select(
+        "context_steps", "variant", "test_windows", "mae", "rmse", "ape",
+        *[(F.col(m) == F.min(m).over(w)).alias(f"best_{m}") for m in ("mae", "rmse", "ape")],
+    )
