@@ -1,0 +1,124 @@
+"""Keyed upserts into Parquet tables, and a log of applied batches.
+
+``upsert_latest`` merges a batch of rows into a table keyed by some columns,
+keeping per key the row that is greatest in a version ordering (for the device
+log: the latest ``upload_ts``). Re-applying a batch, or applying a row whose
+version is equal to or older than the stored one, changes nothing, so a batch
+that was interrupted can simply be run again.
+
+The table is partitioned by a hash bucket of the key. A batch reads only the
+buckets it touches (a semi join on the partition column, which Spark prunes at
+run time), writes the merged rows of those buckets to a staging folder, and
+then replaces exactly those partitions with dynamic partition overwrite. Cost
+per batch therefore follows the batch, not the table.
+
+``BatchLog`` records which batches were applied, as one tiny file per batch in
+the table's ``_applied`` folder (ignored by Parquet readers), so a job stopped
+between batches resumes where it left off.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET_COL = "_bucket"
+
+
+def try_read(spark: SparkSession, path: str, schema=None, recursive: bool = False) -> DataFrame | None:
+    try:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        if recursive:
+            reader = reader.option("recursiveFileLookup", "true")
+        df = reader.parquet(path)
+        df.schema  # resolves the files
+        return df
+    except AnalysisException:
+        return None
+
+
+def try_read_partitions(spark: SparkSession, path: str, column: str, values: list[str], schema) -> DataFrame | None:
+    """Read only the listed partitions of a table partitioned by ``column``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    present = [f"{path}/{column}={v}" for v in values if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={v}"))]
+    if not present:
+        return None
+    return spark.read.schema(schema).option("basePath", path).parquet(*present)
+
+
+def latest_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str]) -> DataFrame:
+    """Per key, the row greatest in ``order_cols`` (a partial aggregate, no sort)."""
+    payload = [c for c in df.columns if c not in key_cols]
+    best = df.groupBy(*key_cols).agg(F.max_by(F.struct(*payload), F.struct(*order_cols)).alias("_r"))
+    return best.select(*key_cols, *[F.col(f"_r.{c}").alias(c) for c in payload]).select(*df.columns)
+
+
+def hash_bucket(key_cols: list[str], buckets: int = 16) -> Column:
+    """Bucket by key hash: even sizes, but a large batch touches every bucket."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key_cols]), F.lit(buckets)).cast("long")
+
+
+def range_bucket(key_col: str, width: int = 1 << 20) -> Column:
+    """Bucket by key range: when keys grow with arrival time, new rows touch only the newest buckets."""
+    return F.floor(F.col(key_col) / F.lit(width)).cast("long")
+
+
+def upsert_latest(
+    target_path: str,
+    updates: DataFrame,
+    key_cols: list[str],
+    order_cols: list[str],
+    bucket: Column | None = None,
+) -> None:
+    """Merge ``updates`` into the table at ``target_path`` (created if missing)."""
+    spark = updates.sparkSession
+    columns = [c for c in updates.columns if c != BUCKET_COL]
+    bucket = hash_bucket(key_cols) if bucket is None else bucket
+    incoming = updates.select(*columns).withColumn(BUCKET_COL, bucket)
+    current = try_read(spark, target_path, incoming.schema)
+    if current is not None:
+        touched = incoming.select(BUCKET_COL).distinct()
+        incoming = current.join(touched, BUCKET_COL, "left_semi").select(*incoming.columns).unionByName(incoming)
+    merged = latest_per_key(incoming, key_cols, order_cols)
+    # Dynamic overwrite stages its output and swaps in only the written partitions,
+    # so the merge may read the partitions it replaces.
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COL)
+        .parquet(target_path)
+    )
+
+
+def read_upserted(spark: SparkSession, target_path: str, schema=None) -> DataFrame:
+    df = spark.read.schema(schema).parquet(target_path) if schema is not None else spark.read.parquet(target_path)
+    return df.drop(BUCKET_COL)
+
+
+class BatchLog:
+    """Which batches of an incremental job have been applied to a table.
+
+    Each applied batch is an empty marker file in the table's ``_applied``
+    folder, created through the Hadoop file system of the session, so marking a
+    batch costs no Spark job and works on any shared file system.
+    """
+
+    def __init__(self, spark: SparkSession, table_path: str):
+        self.spark = spark
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path = jvm.org.apache.hadoop.fs.Path(f"{table_path}/_applied")
+        self._fs = self._path.getFileSystem(conf)
+        self._jvm = jvm
+
+    def applied(self) -> set[str]:
+        if not self._fs.exists(self._path):
+            return set()
+        return {st.getPath().getName() for st in self._fs.listStatus(self._path)}
+
+    def mark(self, batch: str) -> None:
+        self._fs.create(self._jvm.org.apache.hadoop.fs.Path(self._path, batch), True).close()
