@@ -55,3 +55,15 @@ def reject_reason(text: Column | str, parsed: Column | str) -> Column:
         .when(~matches_device_pattern(t), F.lit("pattern"))
         .when(_as_col(parsed).isNull(), F.lit("calendar"))
     )
+
+
+def event_time(ts_ntz: Column | str) -> Column:
+    """A wall-clock ``timestamp_ntz`` as a ``timestamp`` instant, reading the wall time as UTC.
+
+    Watermarks need ``timestamp`` columns. Reading the wall time as UTC keeps the
+    conversion independent of the session time zone, so one-day event-time
+    windows start at device-clock midnight.
+    """
+    t = _as_col(ts_ntz)
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
+    return F.timestamp_micros(micros)

@@ -21,9 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucospark.operators import cleaning, upsert, windows
+from glucospark.plans.readings import DEDUPE_DEVICE_RECORDS_SQL
+from glucospark.plans.windowing import SEQUENCES_60_SQL
 from glucospark.session import materialize, new_table_path
 from glucospark.sources import tables
 
+MERGE_DEVICE_LOG_UPSERTS_SQL = DEDUPE_DEVICE_RECORDS_SQL
+
+INCREMENTAL_WINDOW_REFRESH_SQL = f"""
+SELECT subject_id, day, window_idx, start_ts, x, y FROM ({SEQUENCES_60_SQL}) AS s
+"""
+
 SUBJECT_BUCKETS = 8
 # Upload days applied per Spark job by the registered jobs (a week of uploads).
 BATCHES_PER_JOB = 7

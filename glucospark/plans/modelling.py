@@ -20,6 +20,7 @@ from glucospark.operators.windows import WINDOW_KEY
 from glucospark.plans.datasets import prepared_dataset
 from glucospark.plans.features import fitted_pipeline
 from glucospark.session import materialize, new_table_path
+from glucospark.sources import npy, tables
 
 KEY = WINDOW_KEY
 
@@ -184,3 +185,17 @@ def compare_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         "context_steps", "variant", "test_windows", "mae", "rmse", "ape",
         *[(F.col(m) == F.min(m).over(w)).alias(f"best_{m}") for m in ("mae", "rmse", "ape")],
     )
+
+
+def score_context_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the saved base model for every distinct uploaded context file, written as a table.
+
+    The model is read back from its saved folder and shipped to executors once
+    as a broadcast; each file is decoded and scored independently.
+    """
+    run = trained_run(spark, data_dir, "base")
+    model = ForecasterModel.load(spark, run.model_path)
+    files = tables.context_files(spark, data_dir).dropDuplicates(["file_id"])
+    decoded = npy.decode_context_files(files)
+    scored = model.transform(decoded, "x").select("file_id", "path", "predicted_cgm", "error")
+    return materialize(scored, "context_forecasts")

@@ -145,6 +145,20 @@ SELECT p.pt_id, p.raw_rows, p.bad_time_rows, p.null_cgm_rows, coalesce(w.windowe
 FROM per p LEFT JOIN wins w ON w.subject_id IS NOT DISTINCT FROM p.pt_id
 """
 
+WINDOWS_SPANNING_GAPS_SQL = f"""
+WITH s AS ({SEQUENCES_60_SQL}),
+w AS (SELECT subject_id, day, window_idx, list(ts ORDER BY step) AS t FROM ({WINDOW_ASSIGNMENT_SQL}) AS a
+      GROUP BY subject_id, day, window_idx),
+d AS (
+  SELECT s.subject_id, s.day, s.window_idx, s.split, w.t,
+         [date_diff('second', w.t[i], w.t[i + 1]) / 60.0 FOR i IN range(1, 72)] AS steps
+  FROM s JOIN w ON s.subject_id IS NOT DISTINCT FROM w.subject_id AND s.day = w.day AND s.window_idx = w.window_idx
+)
+SELECT subject_id, day, window_idx, split, date_diff('second', t[1], t[72]) / 60.0 AS span_minutes,
+       list_max(steps) AS max_step_minutes, list_max(steps) > 7.5 OR list_contains(steps, 0.0) AS has_gap
+FROM d
+"""
+
 EPOCH_HELD_OUT_BATCHES_SQL = f"""
 SELECT 0 AS epoch, subject_id, day, window_idx, split,
        (order_pos - CASE WHEN split = 'val' THEN n * 8 // 10 ELSE n * 8 // 10 + n // 10 END - 1) // 64 AS batch
