@@ -65,6 +65,20 @@ FROM ordered
 """
 
 
+COMPLETE_WINDOWS_SQL = f"""
+WITH stepped AS (
+  SELECT *, (n - 1) // 72 AS window_idx, CAST((n - 1) % 72 AS INTEGER) AS step
+  FROM (SELECT *, row_number() OVER (PARTITION BY subject_id, day ORDER BY ts, record_id, upload_ts) AS n
+        FROM ({CLEAN_READINGS_SQL}) AS clean) AS numbered
+)
+SELECT subject_id, day, window_idx,
+       list({{'step': step, 'ts': ts, 'cgm': cgm, 'basal': basal, 'meal_bolus': meal_bolus, 'bolus': bolus}}
+            ORDER BY step) AS readings,
+       count(*) AS n_rows
+FROM stepped GROUP BY subject_id, day, window_idx
+HAVING count(*) = 72 AND count(cgm) = 72
+"""
+
 SEQUENCES_120_SQL = _sequences_sql(120)
 SEQUENCES_60_SQL = _sequences_sql(60)
 SEQUENCES_30_SQL = _sequences_sql(30)

@@ -1,0 +1,73 @@
+"""The NumPy forecaster: gradients, rotary positions, Spark scoring and save/load."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from glucospark.models import transformer as tf
+from glucospark.models.forecaster import ForecasterModel
+from glucospark.operators.features import FeaturePipeline
+from glucospark.session import new_table_path
+
+SMALL = dict(d_model=8, n_heads=2, n_layers=2, d_ff=16, dropout=0.0, horizon=3)
+
+
+@pytest.mark.parametrize("positions", ["sinusoidal", "rotary"])
+def test_gradients_match_finite_differences(positions):
+    cfg = tf.ModelConfig(input_dim=3, positions=positions, **SMALL)
+    p = tf.init_params(cfg, 1, dtype=np.float64)
+    rng = np.random.default_rng(0)
+    x, y = rng.normal(size=(4, 6, 3)), rng.normal(size=(4, 3))
+    pred, cache = tf.forward(p, x, cfg, keep_cache=True)
+    _, dpred = tf.l1_loss_and_grad(pred, y)
+    grads = tf.backward(p, cache, dpred, cfg)
+    for name, value in p.items():
+        flat = value.reshape(-1)
+        for j in range(min(flat.size, 4)):
+            old = flat[j]
+            flat[j] = old + 1e-6
+            up = tf.l1_loss_and_grad(tf.forward(p, x, cfg), y)[0]
+            flat[j] = old - 1e-6
+            down = tf.l1_loss_and_grad(tf.forward(p, x, cfg), y)[0]
+            flat[j] = old
+            assert grads[name].reshape(-1)[j] == pytest.approx((up - down) / 2e-6, abs=1e-6), name
+
+
+def test_full_size_parameter_count():
+    assert tf.param_count(tf.init_params(tf.ModelConfig())) == 3_160_577
+
+
+def test_rotary_scores_depend_on_relative_position_only():
+    rng = np.random.default_rng(1)
+    q, k = rng.normal(size=(1, 1, 1, 8)), rng.normal(size=(1, 1, 1, 8))
+    cos, sin = tf.rotary_tables(20, 8)
+
+    def score(i, j):
+        qi = tf._rotate(q, cos[i:i + 1], sin[i:i + 1])
+        kj = tf._rotate(k, cos[j:j + 1], sin[j:j + 1])
+        return float((qi * kj).sum())
+
+    assert score(3, 1) == pytest.approx(score(12, 10))
+    assert score(5, 5) == pytest.approx(score(0, 0))
+
+
+def test_spark_scoring_matches_direct_forward_and_round_trip(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(120, 20, size=(16, 4)).tolist(), rng.normal(120, 20, size=3).tolist()) for i in range(40)]
+    df = spark.createDataFrame(rows, "window_idx long, x array<array<double>>, y array<double>")
+    pipeline = FeaturePipeline("base").fit(df)
+    cfg = tf.ModelConfig(input_dim=4, **SMALL)
+    model = ForecasterModel("base", cfg, pipeline, tf.init_params(cfg, 5), context_steps=16, horizon=3)
+    got = {r["window_idx"]: r["predicted_cgm"] for r in model.transform(df.repartition(3)).collect()}
+    xs = np.asarray([r[1] for r in rows])
+    cs = pipeline.channel_scaler
+    z = tf.predict(model.params, ((xs - np.asarray(cs.mean)) / np.asarray(cs.scale)).astype(np.float32), cfg)
+    want = z * pipeline.target_scaler.scale + pipeline.target_scaler.mean
+    for i in range(len(rows)):
+        assert got[i] == pytest.approx(want[i].tolist(), rel=1e-5)
+    path = new_table_path(spark, "model_test")
+    model.save(spark, path)
+    again = ForecasterModel.load(spark.newSession(), path)
+    got2 = {r["window_idx"]: r["predicted_cgm"] for r in again.transform(df).collect()}
+    assert all(got2[i] == pytest.approx(got[i], rel=1e-9) for i in got)
