@@ -72,14 +72,20 @@ def window_iob(
     n = decay_steps(action_minutes, step_minutes)
     xc = F.col(x) if isinstance(x, str) else x
     doses = F.transform(xc, lambda r: r[meal_channel] + r[bolus_channel])
-    return F.transform(
-        F.sequence(F.lit(0), F.size(xc) - 1),
-        lambda t: F.aggregate(
-            F.sequence(F.greatest(F.lit(0), t - (n - 1)), t),
-            F.lit(0.0),
-            lambda acc, s: acc + doses[s] * (F.lit(float(n)) - (t - s)) / F.lit(float(n)),
-        ),
-    )
+
+    def iob_from(b):
+        return F.transform(
+            F.sequence(F.lit(0), F.size(b) - 1),
+            lambda t: F.aggregate(
+                F.sequence(F.greatest(F.lit(0), t - (n - 1)), t),
+                F.lit(0.0),
+                lambda acc, s: acc + b[s] * (F.lit(float(n)) - (t - s)) / F.lit(float(n)),
+            ),
+        )
+
+    # Spark does not share subexpressions inside lambdas; binding the dose array
+    # to a lambda variable computes it once per window instead of once per term.
+    return F.transform(F.array(doses), iob_from)[0]
 
 
 def append_channel(x: Column | str, values: Column) -> Column:
