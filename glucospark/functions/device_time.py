@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 # The accepted device-time text: month/day/year hour:minute:second AM|PM.
 DEVICE_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AP]M$"
 
-# The same pattern with one capture group per field, used for parsing.
-_FIELDS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AP])M$"
-
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -36,14 +33,25 @@ def parse_device_time(text: Column | str) -> Column:
     exist (``2/30`` and ``2/29`` of a common year give NULL).
     """
     t = _as_col(text)
-
-    def field(i: int) -> Column:
-        return F.regexp_extract(t, _FIELDS, i).try_cast("int")
-
-    hour12, minute, second = field(4), field(5), field(6)
-    hour24 = (hour12 % 12) + F.when(F.regexp_extract(t, _FIELDS, 7) == "P", F.lit(12)).otherwise(F.lit(0))
+    # Once the text has the device-time shape, every field sits between fixed
+    # separators, so plain substring slicing (no further regex) extracts it.
+    date_part = F.substring_index(t, " ", 1)
+    time_part = F.substring_index(F.substring_index(t, " ", 2), " ", -1)
+
+    def between_separators(s: Column, sep: str, i: int, n: int) -> Column:
+        if i == 1:
+            piece = F.substring_index(s, sep, 1)
+        elif i == n:
+            piece = F.substring_index(s, sep, -1)
+        else:
+            piece = F.substring_index(F.substring_index(s, sep, i), sep, -1)
+        return piece.try_cast("int")
+
+    month, day, year = (between_separators(date_part, "/", i, 3) for i in (1, 2, 3))
+    hour12, minute, second = (between_separators(time_part, ":", i, 3) for i in (1, 2, 3))
+    hour24 = (hour12 % 12) + F.when(F.substring(t, -2, 1) == "P", F.lit(12)).otherwise(F.lit(0))
     in_range = hour12.between(1, 12) & minute.between(0, 59) & second.between(0, 59)
-    built = F.try_make_timestamp_ntz(field(3), field(1), field(2), hour24, minute, second)
+    built = F.try_make_timestamp_ntz(year, month, day, hour24, minute, second)
     return F.when(matches_device_pattern(t) & in_range, built)
 
 
