@@ -66,6 +66,14 @@ SELECT CAST(date_trunc('month', issued_ts) AS DATE) AS month, model_version, var
 FROM ({_FORECAST_PAIRS_WIDE_SQL}) AS p GROUP BY ALL
 """
 
+ERROR_BY_GLUCOSE_RANGE_SQL = f"""
+SELECT variant,
+       CASE WHEN actual < 70 THEN 'below_70' WHEN actual <= 180 THEN '70_to_180' ELSE 'above_180' END
+         AS glucose_range,
+       {_ERRORS}
+FROM ({_FORECAST_PAIRS_WIDE_SQL}) AS p GROUP BY ALL
+"""
+
 INVALID_FORECASTS_REPORT_SQL = """
 WITH per AS (SELECT forecast_id, count(*) AS rows, any_value(variant) AS variant,
                     any_value(predicted_cgm) AS p FROM forecast_log GROUP BY forecast_id)
@@ -133,6 +141,32 @@ def forecast_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(*error_aggregates())
 
 
+# Consensus glucose bands in mg/dL: below range (< 70), in range (70 to 180 inclusive), above range (> 180).
+LOW_GLUCOSE = 70
+HIGH_GLUCOSE = 180
+
+
+def glucose_range(actual: str = "actual") -> F.Column:
+    """The measured glucose band of a forecast pair."""
+    a = F.col(actual)
+    return (
+        F.when(a < LOW_GLUCOSE, F.lit("below_70"))
+        .when(a <= HIGH_GLUCOSE, F.lit("70_to_180"))
+        .otherwise(F.lit("above_180"))
+    )
+
+
+def error_by_glucose_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error per variant within each measured glucose band.
+
+    Errors at low glucose matter most clinically and are hidden by an overall
+    mean dominated by in-range readings, so each band is reported on its own.
+    """
+    return _pairs(spark, data_dir).groupBy(
+        "variant", glucose_range().alias("glucose_range")
+    ).agg(*error_aggregates())
+
+
 def invalid_forecasts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored forecasts by scorability and reason, with duplicate row counts."""
     return evaluation.invalid_forecasts(tables.forecast_log(spark, data_dir))

@@ -51,6 +51,7 @@ CASES = [
     (evaluation, "error_by_horizon", "ERROR_BY_HORIZON_SQL"),
     (evaluation, "error_by_patient", "ERROR_BY_PATIENT_SQL"),
     (evaluation, "error_by_site_and_hour", "ERROR_BY_SITE_AND_HOUR_SQL"),
+    (evaluation, "error_by_glucose_range", "ERROR_BY_GLUCOSE_RANGE_SQL"),
     (evaluation, "forecast_accuracy_by_month", "FORECAST_ACCURACY_BY_MONTH_SQL"),
     (evaluation, "invalid_forecasts_report", "INVALID_FORECASTS_REPORT_SQL"),
     (contexts, "latest_context_per_path", "LATEST_CONTEXT_PER_PATH_SQL"),

@@ -14,6 +14,7 @@ from glucospark.operators import insulin, split, windows
 from glucospark.operators.ordering import with_global_position
 from glucospark.operators.scaling import ChannelPCA, ChannelScaler
 from glucospark.models.training import EarlyStopping, PlateauSchedule
+from glucospark.plans.evaluation import glucose_range
 
 TIME_CASES = [
     ("1/2/2020 3:04:05 PM", dt.datetime(2020, 1, 2, 15, 4, 5), None),
@@ -174,6 +175,12 @@ def test_error_metrics(spark):
     assert r["ape"] == pytest.approx(10.0, rel=1e-7)
 
 
+def test_glucose_range_edges(spark):
+    df = spark.createDataFrame([(69.9,), (70.0,), (180.0,), (180.1,), (40.0,), (400.0,)], "actual double")
+    got = [r[0] for r in df.select(glucose_range()).collect()]
+    assert got == ["below_70", "70_to_180", "70_to_180", "above_180", "below_70", "above_180"]
+
+
 def test_schedule_and_early_stopping():
     sched, stop = PlateauSchedule(1e-4, 3, 0.1, 1e-4), EarlyStopping(7)
     lrs, stopped_after = [], None
