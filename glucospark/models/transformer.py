@@ -154,6 +154,10 @@ def forward(params, x, cfg: ModelConfig, rng=None, keep_cache: bool = False):
         cache["rot"] = (cos, sin)
     layers = []
     for i in range(cfg.n_layers):
+        if rng is None and not keep_cache and i == cfg.n_layers - 1:
+            h = _last_layer_tail(params, h, cfg, i, cache.get("rot"))
+            # A per-row product and sum, so each forecast is independent of how many share the batch.
+            return (h * params["out_w"][:, 0]).sum(-1) + params["out_b"][0]
         c = {"h_in": h}
         qkv = (_mm(h, params[f"l{i}.qkv_w"]) + params[f"l{i}.qkv_b"]).reshape(B, L, 3, H, dh)
         q, k, v = (qkv[:, :, j].transpose(0, 2, 1, 3) for j in range(3))
@@ -185,6 +189,36 @@ def forward(params, x, cfg: ModelConfig, rng=None, keep_cache: bool = False):
     return pred
 
 
+def _last_layer_tail(params, h, cfg: ModelConfig, i: int, rot):
+    """The last encoder layer, inference only, for the final ``horizon`` positions.
+
+    Every operation after attention works position by position, so the forecast
+    positions need only their own queries (keys and values still cover the whole
+    context). This skips most of the last layer's arithmetic with the same result.
+    """
+    B, L, d = h.shape
+    H, dh, hz = cfg.n_heads, cfg.head_dim, cfg.horizon
+    w, b = params[f"l{i}.qkv_w"], params[f"l{i}.qkv_b"]
+    tail = h[:, L - hz:]
+    q = (_mm(tail, w[:, :d]) + b[:d]).reshape(B, hz, H, dh).transpose(0, 2, 1, 3)
+    kv = (_mm(h, w[:, d:]) + b[d:]).reshape(B, L, 2, H, dh)
+    k, v = (kv[:, :, j].transpose(0, 2, 1, 3) for j in range(2))
+    if rot is not None:
+        cos, sin = rot
+        q, k = _rotate(q, cos[L - hz:], sin[L - hz:]), _rotate(k, cos, sin)
+    s = (q @ k.transpose(0, 1, 3, 2)) * float(1.0 / np.sqrt(dh))
+    s = s - s.max(-1, keepdims=True)
+    a = np.exp(s)
+    a /= a.sum(-1, keepdims=True)
+    o = (a @ v).transpose(0, 2, 1, 3).reshape(B, hz, d)
+    attn = _mm(o, params[f"l{i}.o_w"]) + params[f"l{i}.o_b"]
+    u, _ = _layer_norm(tail + attn, params[f"l{i}.ln1_g"], params[f"l{i}.ln1_b"])
+    f1 = np.maximum(_mm(u, params[f"l{i}.ff1_w"]) + params[f"l{i}.ff1_b"], 0)
+    f2 = _mm(f1, params[f"l{i}.ff2_w"]) + params[f"l{i}.ff2_b"]
+    out, _ = _layer_norm(u + f2, params[f"l{i}.ln2_g"], params[f"l{i}.ln2_b"])
+    return out
+
+
 def backward(params, cache, dpred, cfg: ModelConfig) -> dict[str, np.ndarray]:
     """Gradients of a scalar loss given ``dloss / dpred``."""
     B, L = cache["B"], cache["L"]

@@ -34,6 +34,18 @@ def test_gradients_match_finite_differences(positions):
             assert grads[name].reshape(-1)[j] == pytest.approx((up - down) / 2e-6, abs=1e-6), name
 
 
+@pytest.mark.parametrize("positions", ["sinusoidal", "rotary"])
+@pytest.mark.parametrize("length", [12, 30, 120])
+def test_inference_pass_equals_full_pass(positions, length):
+    cfg = tf.ModelConfig(positions=positions)
+    params = tf.init_params(cfg, seed=5)
+    x = np.random.default_rng(7).normal(size=(16, length, 4)).astype(np.float32)
+    fast = tf.forward(params, x, cfg)
+    full, _ = tf.forward(params, x, cfg, keep_cache=True)
+    assert fast.shape == (16, cfg.horizon)
+    np.testing.assert_allclose(fast, full, rtol=1e-5, atol=1e-5)
+
+
 def test_full_size_parameter_count():
     assert tf.param_count(tf.init_params(tf.ModelConfig())) == 3_160_577
 
