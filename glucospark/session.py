@@ -9,8 +9,10 @@ in tests); on a cluster the setting is required.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,37 +88,21 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
-    Jobs with Python stages (``mapInPandas``, ``applyInPandas``) run functions
-    from this package on executors. Where the package is installed in the
-    executors' environment this is a no-op; otherwise a zip of the package is
-    written to the shared folder once per application and added with
-    ``addPyFile``, which is how Spark distributes Python code.
+    Jobs with Python stages run functions from this package on executors. A zip
+    of the package is written to a temporary folder of the driver once per
+    application and handed to ``addPyFile``, which copies it to every executor
+    whatever storage the shared folder lies in.
     """
-    import io
-    import os
-    import zipfile
-    from urllib.parse import urlparse
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    folder = work_dir(spark)
-    parsed = urlparse(folder)
-    if parsed.scheme not in ("", "file"):
-        _SHIPPED.add(sc.applicationId)
-        return
-    local = parsed.path if parsed.scheme == "file" else folder
     root = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="glucospark-code-")), "glucospark.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(root):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql", ".txt")):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.join("glucospark", os.path.relpath(full, root)))
-    os.makedirs(os.path.join(local, "glucospark"), exist_ok=True)
-    target = os.path.join(local, "glucospark", f"glucospark-{uuid.uuid4().hex[:12]}.zip")
-    with open(target, "wb") as fh:
-        fh.write(buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
