@@ -21,15 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucospark.llm.linking import connected_components, group_bounds, in_whole_groups, smallest_linked, tiled_buckets
-from glucospark.llm.tables import read_table, utf8
+from glucospark.llm.tables import broadcast_if_small, read_table, utf8
 from glucospark.session import materialize, ship_package
 
 MIN_CHARS = 40
-SHINGLE = 5
+#: Long enough that unrelated lines of one language share few shingles.
+SHINGLE = 8
 SIMILARITY = 0.8
-#: A pair at the similarity threshold meets in a bucket with probability 1 - (1 - 0.8 ** 3) ** 7 = 0.993.
-BANDS = 7
-BAND_HASHES = 3
+#: A pair at the similarity threshold meets in a bucket with probability 1 - (1 - 0.8 ** 4) ** 9 = 0.991.
+BANDS = 9
+BAND_HASHES = 4
 #: Lines in a chunk of a large bucket.
 CHUNK = 256
 
@@ -172,7 +173,7 @@ def line_links(docs: DataFrame, places: DataFrame, partitions: int) -> DataFrame
     sets = tiles.groupBy("tile").agg(F.count("*").alias("n"), F.sum(F.xxhash64("line").cast("decimal(38,0)")).alias("sum"))
     once = sets.where("n > 1").groupBy("n", "sum").agg(F.min("tile").alias("tile")).select("tile")
     wanted = materialize(tiles.join(once, "tile"), "line-tiles-once")
-    texts = line_texts(docs).join(wanted.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"])
+    texts = line_texts(docs).join(broadcast_if_small(materialize(wanted.select("line").distinct(), "compared-lines")), "line", "left_semi").dropDuplicates(["line"])
     dealt = wanted.join(texts, "line").repartition(partitions, "tile").sortWithinPartitions("tile")
     return dealt.select("tile", "line", "words").mapInArrow(compare, "a long, b long")
 
@@ -213,8 +214,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     All rows stay, also those whose text becomes empty. Null texts stay null; rows
     without an id keep their text; repeated rows of one id are cut alike.
     """
-    removed = repeated_lines(docs).withColumnRenamed("doc_id", "_of")
-    joined = docs.join(removed, F.col("doc_id") == F.col("_of"), "left")
+    removed = materialize(repeated_lines(docs).withColumnRenamed("doc_id", "_of"), "removed-lines")
+    joined = docs.join(broadcast_if_small(removed, F.size("removed")), F.col("doc_id") == F.col("_of"), "left")
     text = remaining_text(F.col("text"), F.col("removed"))
     return joined.select(
         *(text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "n_removed"),

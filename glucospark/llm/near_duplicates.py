@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucospark.llm.linking import connected_components, group_bounds, in_whole_groups, smallest_linked, tiled_buckets
-from glucospark.llm.tables import read_table, utf8
+from glucospark.llm.tables import broadcast_if_small, read_table, utf8
 from glucospark.session import materialize, ship_package
 
 SHINGLE_WORDS = 3
@@ -148,8 +148,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` without the documents whose group has one with a smaller id; rows without an id stay."""
-    extra = near_duplicate_groups(docs, shingle_words).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    extra = materialize(near_duplicate_groups(docs, shingle_words).where("component_id < doc_id").select("doc_id").distinct(), "extra-copies")
+    return docs.join(broadcast_if_small(extra), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

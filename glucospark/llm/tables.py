@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows up to which a side is broadcast; a side with more rows is joined by a shuffle.
-BROADCAST_ROWS = 10_000
+#: Rows of a few numbers up to which a side is broadcast (some 30 MB); a larger side is joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcasting only if it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Mark a materialized ``df`` for broadcasting only if it has at most ``BROADCAST_ROWS`` rows.
 
-    Meant for materialized tables, whose rows are counted from file footers.
+    ``weight`` counts a row as several, where it holds an array.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    rows = df.agg(F.sum(weight if weight is not None else F.lit(1))).first()[0] or 0
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
 def utf8(text: str | None) -> bytes:
