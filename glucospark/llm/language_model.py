@@ -170,6 +170,8 @@ class Automaton:
         for k in range(1, ORDER + 1):
             grams, n = shorter(keys[level[k]], k), counts[level[k]]
             contexts, total = shorter(keys[level[k - 1]], k - 1), counts[level[k - 1]]
+            if k == 1:  # the place before the first byte is never read
+                total = total - n[grams == BEGIN].sum()
             place = np.searchsorted(contexts, grams >> 8)
             # A context that ends a text, or the place before its first byte, is never read on from here.
             place = np.where(contexts[np.minimum(place, len(contexts) - 1)] == grams >> 8, np.minimum(place, len(contexts) - 1), 0)

@@ -214,12 +214,12 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     All rows stay, also those whose text becomes empty. Null texts stay null; rows
     without an id keep their text; repeated rows of one id are cut alike.
     """
-    removed = materialize(repeated_lines(docs).withColumnRenamed("doc_id", "_of"), "removed-lines")
-    joined = docs.join(broadcast_if_small(removed, F.size("removed")), F.col("doc_id") == F.col("_of"), "left")
-    text = remaining_text(F.col("text"), F.col("removed"))
+    removed = materialize(repeated_lines(docs).toDF("line_of_doc", "removed"), "removed-lines")
+    joined = docs.join(broadcast_if_small(removed, F.size("removed")), docs["doc_id"] == removed["line_of_doc"], "left")
+    text = remaining_text(docs["text"], removed["removed"])
     return joined.select(
         *(text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "n_removed"),
-        F.greatest(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
+        F.greatest(F.size(removed["removed"]), F.lit(0)).cast("long").alias("n_removed"),
     )
 
 

@@ -274,9 +274,10 @@ def find_personal_data(docs: DataFrame, crf: ShapeCrf | None = None) -> DataFram
 def merged_spans(base: Column, added: Column) -> Column:
     """Both lists in the order of kind and start."""
     every = F.filter(F.split(F.concat_ws(",", base, added), ","), lambda s: s != "")
-    kind = [F.filter(every, lambda s, k=k: s.startswith(f"{k}:")) for k in KINDS]
-    by_start = [F.transform(F.array_sort(F.transform(k, lambda s: F.struct(F.split(s, ":")[1].cast("long").alias("start"), s.alias("span")))), lambda s: s["span"]) for k in kind]
-    return F.array_join(F.concat(*by_start), ",")
+    order = F.array(*map(F.lit, KINDS))
+    parts = lambda s: F.split(s, ":")
+    keyed = F.transform(every, lambda s: F.struct(F.array_position(order, parts(s)[0]), parts(s)[1].cast("long"), s.alias("span")))
+    return F.array_join(F.transform(F.array_sort(keyed), lambda s: s["span"]), ",")
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
