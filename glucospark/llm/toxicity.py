@@ -110,8 +110,10 @@ class WordMachine:
 
     def score(self, words: list[str]) -> np.ndarray:
         out = np.full(len(words), self.bias)
-        for members, keys, weight in subsequences(words):
-            out[members] += weight @ self.weights[keys]
+        for at in range(0, len(words), 50_000):
+            part = out[at : at + 50_000]
+            for members, keys, weight in subsequences(words[at : at + 50_000]):
+                part[members] += weight @ self.weights[keys]
         return out
 
 
@@ -177,7 +179,8 @@ class ToxicityModel:
     @classmethod
     def fit(cls, texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         """Train on labelled texts; without both kinds of text every score is the share of toxic ones."""
-        documents = [words_of(t) for t in texts]
+        one: dict[str, str] = {}  # equal words of different texts share their memory
+        documents = [[one.setdefault(w, w) for w in words_of(t)] for t in texts]
         n_words = np.array([len(d) for d in documents], float)
         if not toxic.any() or toxic.all():
             share = np.clip(toxic.mean() if len(toxic) else 0.0, 0.01, 0.99)
@@ -203,7 +206,7 @@ class ToxicityModel:
         again = sorted({*spread, *mistaken})
         weight = count(again) * np.where(np.isin(again, mistaken), 5.0, 1.0)
         machine = fit_machine(insults, again, weight, landmarks + mistaken[:: max(1, len(mistaken) // (LANDMARKS // 3))][: LANDMARKS // 3])
-        every = sorted({w for words in documents for w in words})
+        every = list(one)
         hits = dict(zip(every, insult_strength(machine.score(every))))
         found = np.array([sum(map(hits.__getitem__, d)) for d in documents])
         return cls(machine, _fit_curve(cls.inputs(found, n_words), toxic))
