@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted device-time text: month/day/year hour:minute:second AM|PM.
-DEVICE_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AP]M$"
+# The accepted device-time text: month/day/year hour:minute:second AM|PM. The end
+# is \z, since $ would also accept a trailing line break.
+DEVICE_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AP]M\z"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -55,6 +56,12 @@ def parse_device_time(text: Column | str) -> Column:
     return F.when(matches_device_pattern(t) & in_range, built)
 
 
+def start_of_hour(ts_ntz: Column | str) -> Column:
+    """The hour a wall-clock time lies in, built from its own fields so that no time zone moves it."""
+    t = _as_col(ts_ntz)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def reject_reason(text: Column | str, parsed: Column | str) -> Column:
     """Why a device time is rejected: 'null', 'pattern' or 'calendar'; NULL when valid."""
     t = _as_col(text)

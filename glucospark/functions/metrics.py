@@ -4,8 +4,8 @@
 * rmse = sqrt(mean (actual - predicted)^2)
 * ape  = 100 * mean |(actual - predicted) / (actual + 1e-8)|
 
-The small epsilon is added to the signed actual value, as the original
-training scripts do; it only matters for an actual of zero.
+The small epsilon is added to the signed actual value; it keeps the error finite
+for an actual of zero and changes no other value noticeably.
 """
 
 from __future__ import annotations

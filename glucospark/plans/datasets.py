@@ -82,7 +82,8 @@ def prepare_split_dataset(
 
     staged_path = new_table_path(spark, f"windows_{context_steps}")
     complete.write.parquet(staged_path)
-    counts = observed.get
+    # Spark reports no observation for a plan without rows.
+    counts = {} if raw.isEmpty() else observed.get
     staged = spark.read.schema(complete.schema).parquet(staged_path)
     seqs = windows.windows_to_sequences(staged, context_steps, horizon)
 

@@ -1,22 +1,18 @@
-"""Reader for the raw device export: pipe-delimited text with a header line.
+"""Reader for the raw device export: delimited text with a header line in every file.
 
-Spark's CSV reader binds a schema by position and takes column names from one
-file's header, so files whose columns come in different orders (or carry extra
-columns) would be misread. This reader therefore:
-
-1. parses every record generically (quoting and embedded line breaks handled by
-   the CSV parser) into an array of text fields, tagged with its file;
-2. finds each file's header record (the record that names the required
-   columns) - one small row per file;
-3. joins records to their file's header and picks every required field by
-   name, then ``try_cast``s it to the explicit type (unparseable numbers become
-   NULL, empty fields are NULL, the device time stays text).
-
-Only the per-file headers are broadcast, and only when their count is small.
+Spark's CSV reader binds columns by position and takes their names from one file, so
+files with differing columns would be misread. This reader finds the header line of
+each file, reads all files of one header together with a schema of exactly its
+columns, picks the wanted ones by name and puts the groups together. There is one
+group for each different header, whatever the number of files and columns.
 """
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,43 +28,41 @@ RAW_TEXT_SCHEMA = {
     "bolus_deliv_prev": "double",
 }
 
-MAX_FIELDS = 64
-BROADCAST_HEADERS = 10_000
-
 
 def read_device_log_text(
     spark: SparkSession,
     path: str,
     sep: str = "|",
     columns: dict[str, str] | None = None,
+    names: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read pipe-delimited device exports under ``path`` into typed columns selected by name."""
+    """Read delimited device exports under ``path`` into typed columns selected by name.
+
+    ``columns`` maps the wanted columns to their types; ``names`` gives the export's own
+    name of a column where it differs, as in ``{"device_dt_tm": "DeviceDtTm"}``. Columns
+    that a file lacks, empty fields and numbers that cannot be read are NULL. A header
+    is the line that names the device time; text without one raises ``ValueError``.
+    """
     wanted = columns or RAW_TEXT_SCHEMA
-    generic = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_FIELDS)])
-    records = (
-        spark.read.schema(generic)
-        .option("sep", sep)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-        .select(F.array(*[F.col(f"c{i}") for i in range(MAX_FIELDS)]).alias("f"), F.col("_metadata.file_path").alias("file"))
-    )
-    names = list(wanted)
-    # array_contains is NULL (not false) for arrays with NULL elements, hence the coalesce.
-    is_header = F.coalesce(F.array_contains("f", names[0]) & F.array_contains("f", "device_dt_tm"), F.lit(False))
-    headers = records.filter(is_header).select("file", F.col("f").alias("names")).dropDuplicates(["file"])
-    data = records.filter(~is_header)
-    if headers.count() <= BROADCAST_HEADERS:
-        headers = F.broadcast(headers)
-    joined = data.join(headers, "file")
+    theirs = {column: (names or {}).get(column, column) for column in wanted}
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    fields = F.split(F.regexp_replace("value", '[\\r"]', ""), re.escape(sep))
+    is_header = F.array_contains(fields, theirs.get("device_dt_tm", next(iter(theirs.values()))))
+    headers = lines.where(is_header).groupBy(fields.alias("fields")).agg(F.collect_set("file").alias("files")).collect()
+    if not headers and not lines.isEmpty():
+        raise ValueError(f"no header line with the column {theirs.get('device_dt_tm')!r} under {path}")
 
-    def field(name: str):
-        pos = F.array_position("names", name)
-        return F.when(pos > 0, F.element_at("f", pos.cast("int")))
+    def read(header: list[str], files: list[str]) -> DataFrame:
+        places = {name: f"c{i}" for i, name in reversed(list(enumerate(header)))}
+        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
+        rows = spark.read.csv(
+            [unquote(f) for f in files], schema=schema, sep=sep, header=True, multiLine=True,
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        )
+        return rows.select(
+            *((F.col(places[theirs[c]]) if theirs[c] in places else F.lit(None)).try_cast(kind).alias(c) for c, kind in wanted.items())
+        )
 
-    return joined.select(*[
-        (field(n) if t == "string" else field(n).try_cast(t)).alias(n) for n, t in wanted.items()
-    ])
+    if not headers:
+        return spark.createDataFrame([], ", ".join(f"{c} {kind}" for c, kind in wanted.items()))
+    return reduce(DataFrame.unionAll, [read(h.fields, h.files) for h in headers])

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from glucospark.functions.device_time import event_time, parse_device_time, reject_reason
+from glucospark.functions.device_time import event_time, parse_device_time, reject_reason, start_of_hour
 from glucospark.operators import cleaning, evaluation, upsert
 from glucospark.operators.windows import CHANNELS
 from glucospark.sources import npy
@@ -51,7 +51,7 @@ def hourly_site_counts(stream: DataFrame, table_path: str, checkpoint: str, trig
     valid = stream.select("site_id", "cgm_val", parse_device_time("device_dt_tm").alias("ts")).filter(
         F.col("ts").isNotNull()
     )
-    counts = valid.groupBy("site_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start")).agg(
+    counts = valid.groupBy("site_id", start_of_hour("ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.count("cgm_val").alias("readings")
     )
 
