@@ -100,17 +100,15 @@ def forecast_accuracy(
     measured: DataFrame,
     partials_path: str,
     checkpoint: str,
-    watermark: str = "1 hour",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per micro-batch error sums of newly arrived forecasts, one partials folder per batch.
 
-    Copies of a forecast share its ``created_ts``, so de-duplicating on
-    (forecast_id, created_ts) under a watermark on ``created_ts`` is exact and
-    keeps the de-duplication state bounded.
+    Each ``forecast_id`` counts once, however late it or its copies arrive. The ids
+    seen stay in the state store, so a long-running stream should keep its state in
+    RocksDB (``spark.sql.streaming.stateStore.providerClass``).
     """
-    events = stream.withColumn("_event", event_time("created_ts"))
-    distinct = events.withWatermark("_event", watermark).dropDuplicates(["forecast_id", "_event"])
+    distinct = stream.dropDuplicates(["forecast_id"])
     ok = distinct.filter(evaluation.forecast_status() == "ok")
     fc = ok.select(
         "forecast_id", "pt_id", "variant", "context_steps", "issued_ts",
@@ -149,12 +147,10 @@ def accuracy_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def score_contexts(
-    stream: DataFrame, model, sink_path: str, checkpoint: str, watermark: str = "1 hour", trigger: dict | None = None
+    stream: DataFrame, model, sink_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Decode and score context files as they arrive; one output row per distinct file_id."""
-    events = stream.withColumn("_event", event_time("received_ts"))
-    distinct = events.withWatermark("_event", watermark).dropDuplicates(["file_id", "_event"])
-    decoded = npy.decode_context_files(distinct.drop("_event"))
+    """Decode and score context files as they arrive; one output row per distinct file_id, late files included."""
+    decoded = npy.decode_context_files(stream.dropDuplicates(["file_id"]))
     scored = model.transform(decoded, "x", "predicted_cgm").select("file_id", "path", "predicted_cgm", "error")
     return _start(scored.writeStream.format("parquet").option("path", sink_path), checkpoint, trigger)
 
@@ -165,7 +161,7 @@ def complete_windows(
     checkpoint: str,
     context_steps: int = 60,
     horizon: int = 12,
-    watermark: str = "2 days",
+    watermark: str = "41 days",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Emit a patient-day's complete windows once the watermark closes that day.
@@ -174,7 +170,8 @@ def complete_windows(
     keyed by a one-day event-time window; when the watermark passes the day,
     its readings are sorted by (ts, record_id, upload_ts), cut into buckets of
     ``context_steps + horizon`` and complete buckets become (x, y). Readings
-    arriving after the watermark has closed their day are dropped.
+    arriving after the watermark has closed their day are dropped; the default
+    leaves time for uploads that are forty days late.
     """
     size = context_steps + horizon
     parsed = stream.withColumn("ts", parse_device_time("device_dt_tm"))
