@@ -44,10 +44,9 @@ def clean_readings(raw: DataFrame) -> DataFrame:
 
 
 def clean_parsed(parsed: DataFrame) -> DataFrame:
-    """``clean_readings`` for a log that already carries the parsed ``ts``."""
+    """``clean_readings`` for a log that already carries the parsed ``ts``; record id and upload time may be absent."""
     return parsed.filter(F.col("ts").isNotNull()).select(
-        "record_id",
-        "upload_ts",
+        *(c for c in ("record_id", "upload_ts") if c in parsed.columns),
         F.col("pt_id").alias("subject_id"),
         "ts",
         F.to_date("ts").alias("day"),

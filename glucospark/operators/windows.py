@@ -29,9 +29,11 @@ def number_readings(clean: DataFrame) -> DataFrame:
 
     Ties on device time are broken by record_id, then upload_ts; rows equal in
     all of these are identical copies, so their order does not matter. A NULL
-    subject forms its own partition.
+    subject forms its own partition. Without a record id, ties are broken by the
+    values of the readings.
     """
-    w = Window.partitionBy("subject_id", "day").orderBy(*READING_ORDER)
+    order = READING_ORDER if "record_id" in clean.columns else ["ts", *CHANNELS]
+    w = Window.partitionBy("subject_id", "day").orderBy(*order)
     return clean.withColumn("reading_num", F.row_number().over(w).cast("long"))
 
 
@@ -79,6 +81,14 @@ def windows_to_sequences(windows: DataFrame, context_steps: int, horizon: int =
     )
 
 
+def steps_to_sequences(steps: DataFrame) -> DataFrame:
+    """One context matrix per window from a row per step, whatever the order of the rows."""
+    rows = F.array_sort(F.collect_list(F.struct("step", F.array(*CHANNELS).alias("values"))))
+    return steps.groupBy(*WINDOW_KEY, "split").agg(
+        F.min_by("ts", "step").alias("start_ts"), F.transform(rows, lambda r: r["values"]).alias("x")
+    )
+
+
 def build_sequences(clean: DataFrame, context_steps: int, horizon: int = HORIZON) -> DataFrame:
     """Complete windows of clean readings as (key, start_ts, x, y)."""
     return windows_to_sequences(complete_windows(clean, context_steps, horizon), context_steps, horizon)

@@ -34,6 +34,11 @@ RAW_COLUMNS = [
     "basal_deliv_prev", "meal_bolus", "bolus_deliv_prev", "upload_ts",
 ]
 
+SEQUENCE_SCHEMA = (
+    "subject_id bigint, day date, window_idx bigint, start_ts timestamp_ntz, "
+    "x array<array<double>>, y array<double>, split string"
+)
+
 
 @dataclass
 class PreparedDataset:
@@ -64,6 +69,12 @@ class PreparedDataset:
         }
 
 
+def read_sequences(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
+    """A sequence dataset written earlier, in this or another session; all splits unless one is named."""
+    sequences = spark.read.schema(SEQUENCE_SCHEMA).parquet(path)
+    return sequences if split is None else sequences.where(F.col("split") == split)
+
+
 def prepare_split_dataset(
     spark: SparkSession,
     raw: DataFrame,
@@ -74,7 +85,7 @@ def prepare_split_dataset(
     """Raw device log to the split sequence dataset, written as Parquet."""
     observed = Observation(f"raw_log_{context_steps}")
     valid = F.col("ts").isNotNull()
-    parsed = cleaning.with_device_time(raw.select(*RAW_COLUMNS)).observe(
+    parsed = cleaning.with_device_time(raw.select(*(c for c in RAW_COLUMNS if c in raw.columns))).observe(
         observed, F.count(F.lit(1)).alias("total_rows"), F.count_if(valid).alias("valid_rows")
     )
     clean = cleaning.clean_parsed(parsed)
@@ -90,8 +101,7 @@ def prepare_split_dataset(
     ts = splitting.temporal_split(seqs)
     path = out_path or new_table_path(spark, f"sequences_{context_steps}")
     seqs.withColumn("split", ts.split_expr).write.partitionBy("split").parquet(path)
-    schema = seqs.withColumn("split", F.lit("train")).schema
-    sequences = spark.read.schema(schema).parquet(path)
+    sequences = read_sequences(spark, path)
 
     prepared = PreparedDataset(
         context_steps, horizon, path, sequences, staged, ts.positions, ts.split_expr,

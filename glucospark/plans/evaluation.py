@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glucospark.functions.metrics import error_aggregates
 from glucospark.operators import evaluation
+from glucospark.operators.glucose import HIGH_GLUCOSE, LOW_GLUCOSE
 from glucospark.plans.readings import DEDUPE_DEVICE_RECORDS_SQL, VALID_TS_SQL
 from glucospark.sources import tables
 
@@ -141,11 +142,6 @@ def forecast_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(*error_aggregates())
 
 
-# Consensus glucose bands in mg/dL: below range (< 70), in range (70 to 180 inclusive), above range (> 180).
-LOW_GLUCOSE = 70
-HIGH_GLUCOSE = 180
-
-
 def glucose_range(actual: str = "actual") -> F.Column:
     """The measured glucose band of a forecast pair."""
     a = F.col(actual)

@@ -117,6 +117,10 @@ JOIN ({WINDOW_ASSIGNMENT_SQL}) AS w
  AND st.window_idx = w.window_idx AND st.step = w.step
 """
 
+SEQUENCES_FROM_STEPS_SQL = f"""
+SELECT subject_id, day, window_idx, split, start_ts, x FROM ({SEQUENCES_60_SQL}) AS s
+"""
+
 SPLIT_SUMMARY_SQL = f"""
 WITH counts AS (
   SELECT 30 AS context_steps, split FROM ({SEQUENCES_30_SQL}) AS a
@@ -248,6 +252,11 @@ def sequence_steps_long(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sequences_from_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long step table turned back into one matrix per window."""
+    return windows.steps_to_sequences(sequence_steps_long(spark, data_dir))
+
+
 def last_value_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of repeating the last context glucose over the next hour, per split and overall."""
     seqs = prepared_dataset(spark, data_dir, 60).sequences

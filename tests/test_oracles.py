@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from glucospark.plans import contexts, evaluation, features, incremental, readings, reports, windowing
+from glucospark.plans import contexts, evaluation, features, glucose, incremental, readings, reports, windowing
 from oracle import assert_same_rows, duckdb_connection
 
 CASES = [
@@ -54,6 +54,10 @@ CASES = [
     (evaluation, "error_by_glucose_range", "ERROR_BY_GLUCOSE_RANGE_SQL"),
     (evaluation, "forecast_accuracy_by_month", "FORECAST_ACCURACY_BY_MONTH_SQL"),
     (evaluation, "invalid_forecasts_report", "INVALID_FORECASTS_REPORT_SQL"),
+    (windowing, "sequences_from_steps", "SEQUENCES_FROM_STEPS_SQL"),
+    (glucose, "glucose_episodes", "GLUCOSE_EPISODES_SQL"),
+    (glucose, "time_in_range_by_patient", "TIME_IN_RANGE_BY_PATIENT_SQL"),
+    (glucose, "glucose_alert_accuracy", "GLUCOSE_ALERT_ACCURACY_SQL"),
     (contexts, "latest_context_per_path", "LATEST_CONTEXT_PER_PATH_SQL"),
 ]
 
