@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucospark.operators.insulin import append_channel, window_iob
@@ -91,6 +91,13 @@ class FeaturePipelineModel:
             "target_scaler": self.target_scaler.to_json(),
         })
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame([(self.to_json(),)], "value string").coalesce(1).write.text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FeaturePipelineModel:
+        return cls.from_json(spark.read.text(path).first().value)
+
     @classmethod
     def from_json(cls, text: str) -> FeaturePipelineModel:
         d = json.loads(text)
