@@ -25,12 +25,14 @@ from glucospark.llm.tables import broadcast_if_small, read_table, utf8
 from glucospark.session import materialize, ship_package
 
 MIN_CHARS = 40
-#: Long enough that unrelated lines of one language share few shingles.
-SHINGLE = 8
+SHINGLE = 5
 SIMILARITY = 0.8
-#: A pair at the similarity threshold meets in a bucket with probability 1 - (1 - 0.8 ** 4) ** 9 = 0.991.
-BANDS = 9
-BAND_HASHES = 4
+#: A pair at the similarity threshold meets in a bucket with probability 1 - (1 - 0.8 ** 5) ** 12 = 0.991;
+#: unrelated lines of one language, which share many short shingles, seldom agree on all hashes of a band.
+BANDS = 12
+BAND_HASHES = 5
+#: Lines hashed at once, few enough that their shingles stay in the processor's cache.
+BLOCK = 256
 #: Lines in a chunk of a large bucket.
 CHUNK = 256
 
@@ -58,17 +60,19 @@ def shingle_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def band_keys(lines: list[bytes]) -> np.ndarray:
     """A row of bucket keys for each line of at least ``SHINGLE`` bytes."""
-    hashes, starts = shingle_hashes(lines)
-    random = np.random.default_rng(7)
+    random = np.random.default_rng(7).integers(1 << 32, size=(BANDS, BAND_HASHES, 2), dtype=np.uint32)
     keys = np.empty((len(lines), BANDS), np.uint64)
-    for band in range(BANDS):
-        key = np.full(len(lines), band + 1, np.uint64)
-        for _ in range(BAND_HASHES):
-            factor, offset = random.integers(1 << 32, size=2, dtype=np.uint32)
-            least = np.minimum.reduceat((hashes ^ offset) * (factor | np.uint32(1)), starts)
-            key = (key ^ least) * np.uint64(0x9E3779B97F4A7C15)
-            key ^= key >> np.uint64(29)
-        keys[:, band] = key
+    for at in range(0, len(lines), BLOCK):
+        hashes, starts = shingle_hashes(lines[at : at + BLOCK])
+        mixed = np.empty_like(hashes)
+        for band in range(BANDS):
+            key = np.full(len(starts), band + 1, np.uint64)
+            for factor, offset in random[band]:
+                np.bitwise_xor(hashes, offset, out=mixed)
+                np.multiply(mixed, factor | np.uint32(1), out=mixed)
+                key = (key ^ np.minimum.reduceat(mixed, starts)) * np.uint64(0x9E3779B97F4A7C15)
+                key ^= key >> np.uint64(29)
+            keys[at : at + BLOCK, band] = key
     return keys.view(np.int64)
 
 

@@ -96,3 +96,10 @@ def test_bands_find_nearly_all_similar_lines():
             similar += 1
             met += bool((np.equal(*line_dedup.band_keys([a, b]))).any())
     assert similar > 100 and met >= 0.97 * similar
+
+
+def test_lines_with_one_changed_character_are_linked(spark):
+    line = "the boat left the harbour at dawn and came back by night"
+    rows = [(1, line), (2, line.replace("dawn", "dawm")), (3, "the goat kept the harvest at down and gave back my light")]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: line, 2: "", 3: rows[2][1]}
