@@ -6,8 +6,8 @@ within buckets the exact Jaccard similarity of the shingle sets decides which li
 are linked. Of every component of linked lines, the occurrence with the smallest
 document id and line number stays, and the others are removed from their texts.
 
-Lines shorter than ``MIN_CHARS`` are left alone: greetings, headings and closing
-words recur in unrelated documents.
+Lines too short to have a shingle are linked to their exact copies only. Blank lines
+separate paragraphs and always stay.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from glucospark.llm.linking import connected_components, group_bounds, in_whole_
 from glucospark.llm.tables import broadcast_if_small, read_table, utf8
 from glucospark.session import materialize, ship_package
 
-MIN_CHARS = 40
 SHINGLE = 5
 SIMILARITY = 0.8
 #: A pair at the similarity threshold meets in a bucket with probability 1 - (1 - 0.8 ** 5) ** 12 = 0.991;
@@ -77,10 +76,10 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
 
 
 def line_places(docs: DataFrame) -> DataFrame:
-    """``line, doc_id, line_no, bands`` for each line that counts.
+    """``line, doc_id, line_no, bands`` for each line that is not blank.
 
     ``line`` is a 64-bit hash of the normal line; ``bands`` is null where the batch
-    has had the line before.
+    has had the line before, and where the line is too short to have a shingle.
     """
     fields = "line long, doc_id long, line_no int, bands array<long>"
 
@@ -90,19 +89,20 @@ def line_places(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1)
             for at in range(0, len(ids), 1000):
-                found, numbers, new = [], {}, []
+                found, seen, new = [], set(), []
                 for doc_id, text in zip(ids[at : at + 1000], texts.slice(at, 1000).to_pylist()):
                     for number, line in enumerate(utf8(text).split(b"\n")):
-                        if len(line) >= MIN_CHARS and len(line := normal_line(line)) >= MIN_CHARS:
+                        if line := normal_line(line):
                             key = digest(line) - (1 << 63)
-                            found.append((key, doc_id, number, numbers.setdefault(key, len(numbers))))
-                            if numbers[key] == len(new):
+                            first = len(line) >= SHINGLE and key not in seen
+                            found.append((key, doc_id, number, first))
+                            if first:
+                                seen.add(key)
                                 new.append(line)
                 if not found:
                     continue
-                line, doc_id, number, index = zip(*found)
-                index = np.array(index)
-                first = np.concatenate([[True], index[1:] > np.maximum.accumulate(index)[:-1]])
+                line, doc_id, number, first = zip(*found)
+                first = np.array(first)
                 sizes = np.where(first, BANDS, 0)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32(), mask=np.append(~first, False))
                 bands = pa.ListArray.from_arrays(offsets, pa.array(band_keys(new).ravel()))
@@ -115,7 +115,7 @@ def line_places(docs: DataFrame) -> DataFrame:
 
 
 def line_texts(docs: DataFrame) -> DataFrame:
-    """``line, words``: each normal line that counts, once for each batch it occurs in."""
+    """``line, words``: each normal line that has a shingle, once for each batch it occurs in."""
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest as digest
@@ -126,9 +126,8 @@ def line_texts(docs: DataFrame) -> DataFrame:
                     normal_line(line)
                     for text in batch.column(0).slice(at, 1000).to_pylist()
                     for line in utf8(text).split(b"\n")
-                    if len(line) >= MIN_CHARS
                 }
-                lines = [line for line in lines if len(line) >= MIN_CHARS]
+                lines = [line for line in lines if len(line) >= SHINGLE]
                 keys = pa.array([digest(line) - (1 << 63) for line in lines], pa.int64())
                 yield pa.RecordBatch.from_arrays([keys, pa.array(lines, pa.binary())], names=["line", "words"])
 

@@ -78,10 +78,11 @@ def test_repeated_lines_stay_once(spark):
         (2, f"{passage.upper()}\n{own[1]}\nBye"),
         (3, f"{own[2]}\n{edited}"),
         (4, None), (5, ""), (None, passage), (6, passage), (7, own[3] + "\n" + own[3]),
+        (8, "ok\n\n" + own[4] + "\n\nOK"),
     ]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, removed int")
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert got == {1: rows[0][1], 2: f"{own[1]}\nBye", 3: own[2], 4: None, 5: "", None: passage, 6: "", 7: own[3]}
+    assert got == {1: rows[0][1], 2: own[1], 3: own[2], 4: None, 5: "", None: passage, 6: "", 7: own[3], 8: f"ok\n\n{own[4]}\n"}
 
 
 def test_bands_find_nearly_all_similar_lines():
