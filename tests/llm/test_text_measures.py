@@ -1,6 +1,7 @@
 """Token counts, quality measures and personal data on small texts and odd rows."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -57,6 +58,18 @@ def test_quality_rules_keep_clean_and_reject_noise(spark, odd):
     assert quality_rules.apply_quality_rules(odd.limit(0)).collect() == []
 
 
+def test_quality_rules_reject_symbols_among_words(spark):
+    # Texts are made up for the test; in the last one, some words have symbols stuck to them.
+    rng = random.Random(3)
+    known = ["".join(rng.choice(["ta", "re", "lo", "min", "sur", "ek", "pa"]) for _ in range(rng.randint(1, 4))) for _ in range(300)]
+    texts = [" ".join(rng.choice(known) for _ in range(600)) for _ in range(80)]
+    texts += [" ".join(rng.choice(known) for _ in range(15)) for _ in range(10)]
+    texts.append(" ".join(w + "%*" if i % 10 == 0 else w for i, w in enumerate(texts[0].split())))
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs).collect()}
+    assert [i for i, r in got.items() if not r.kept] == [90] and not got[90].base_failed
+
+
 def test_personal_data_patterns_and_field(spark, odd):
     # Addresses and numbers here are made up for the test.
     text = "Ask joe@mail.example.com or +1 (555) 010-9988, card 4111 1111 1111 1111, host 192.0.2.7 or 192.0.2.999. Ring (555) 010-2345 now"
