@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucospark.llm import line_dedup, mixing, near_duplicates, packing, toxicity
-from glucospark.llm.tables import read_table
+from glucospark.llm.tables import read_table, stored_order
 from glucospark.session import materialize, ship_package
 
 
@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The place of every piece of text in the training sequences."""
-    return packing.pack(docs)
+    return packing.pack(docs, order=stored_order())
 
 
 STAGES = [

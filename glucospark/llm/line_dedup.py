@@ -57,24 +57,27 @@ def shingle_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[inside], ends - lengths - (SHINGLE - 1) * np.arange(len(lines))
 
 
-def band_keys(lines: list[bytes]) -> np.ndarray:
-    """A row of bucket keys for each line of at least ``SHINGLE`` bytes."""
+def minhash_bands(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A row of bucket keys for each set of shingle hashes; sets begin at ``starts``, and none is empty."""
     random = np.random.default_rng(7).integers(1 << 32, size=(BANDS, BAND_HASHES, 2), dtype=np.uint32)
-    keys = np.empty((len(lines), BANDS), np.uint64)
-    for at in range(0, len(lines), BLOCK):
-        hashes, starts = shingle_hashes(lines[at : at + BLOCK])
-        mixed = np.empty_like(hashes)
-        for band in range(BANDS):
-            key = np.full(len(starts), band + 1, np.uint64)
-            for factor, offset in random[band]:
-                np.bitwise_xor(hashes, offset, out=mixed)
-                np.multiply(mixed, factor | np.uint32(1), out=mixed)
-                key = (key ^ np.minimum.reduceat(mixed, starts)) * np.uint64(0x9E3779B97F4A7C15)
-                key ^= key >> np.uint64(29)
-            keys[at : at + BLOCK, band] = key
+    keys, mixed = np.empty((len(starts), BANDS), np.uint64), np.empty_like(hashes)
+    for band in range(BANDS):
+        key = np.full(len(starts), band + 1, np.uint64)
+        for factor, offset in random[band]:
+            np.bitwise_xor(hashes, offset, out=mixed)
+            np.multiply(mixed, factor | np.uint32(1), out=mixed)
+            key = (key ^ np.minimum.reduceat(mixed, starts)) * np.uint64(0x9E3779B97F4A7C15)
+            key ^= key >> np.uint64(29)
+        keys[:, band] = key
     return keys.view(np.int64)
 
 
+def band_keys(lines: list[bytes]) -> np.ndarray:
+    """A row of bucket keys for each line of at least ``SHINGLE`` bytes."""
+    blocks = [minhash_bands(*shingle_hashes(lines[at : at + BLOCK])) for at in range(0, len(lines), BLOCK)]
+    return np.concatenate([np.empty((0, BANDS), np.int64), *blocks])
+
+
 def line_places(docs: DataFrame) -> DataFrame:
     """``line, doc_id, line_no, bands`` for each line that is not blank.
 

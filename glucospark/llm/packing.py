@@ -8,22 +8,27 @@ bin it fits: the search starts at the smallest sufficient room and moves on to t
 next larger one until a bin without a conflict is found; failing that, a new bin is
 opened. Texts longer than a bin are cut into full bins and a rest.
 
-Each task packs the rows it reads, in lots of bounded size, so no text is shuffled
-and the order of the input, such as a mixture of sources, is kept from lot to lot.
+Texts are only counted and hashed where they are read; what is shuffled is a few
+numbers for each. These are put in the order of the input, such as a mixture of
+sources, and packed in lots of bounded size, whose bins are numbered in that order.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucospark.llm.tables import read_table, utf8
-from glucospark.session import ship_package
+from glucospark.llm.linking import smallest_linked
+from glucospark.llm.tables import read_table, stored_order, utf8
+from glucospark.session import materialize, ship_package
 
 CAPACITY = 2048
 #: Documents that are packed together; also bounds the open bins.
@@ -67,33 +72,66 @@ def best_fit(pieces: list[tuple[int, int, int]], capacity: int) -> list[int]:
 PLACED = "doc_id long, piece int, bin_id long, first_word long, n_words long"
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, lot: int = LOT) -> DataFrame:
+def measures(text: Column) -> Column:
+    """Words of each text, and a key that copies have in common."""
+
+    @F.pandas_udf("n_words long, copy_keys array<long>")
+    def measured(texts: pd.Series) -> pd.DataFrame:
+        from xxhash import xxh64_intdigest as digest
+
+        words = [utf8(t).lower().split() for t in texts]
+        keys = [np.array([digest(b" ".join(w)) - (1 << 63)]) for w in words]
+        return pd.DataFrame({"n_words": pd.Series(map(len, words), dtype="int64"), "copy_keys": pd.Series(keys, dtype=object)})
+
+    return measured(text)
+
+
+def copy_groups(keys: list[list[int]]) -> list[int]:
+    """For each text of a lot, a number that it shares with the texts its keys connect it to."""
+    first: dict[int, int] = {}
+    links = [(i, j) for i, own in enumerate(keys) for key in own if (j := first.setdefault(key, i)) != i]
+    return smallest_linked(len(keys), *np.array(links, int).reshape(-1, 2).T).tolist()
+
+
+def pack(docs: DataFrame, capacity: int = CAPACITY, lot: int = LOT, order: list[Column] | None = None) -> DataFrame:
     """One row for each piece: ``doc_id, piece, bin_id, first_word, n_words``.
 
-    Copies are texts with the same words in any letter case. A text without words
-    gets one piece of no words in a bin of its own; a null text counts as an empty one.
-    Rows without a source conflict with no other by source; repeated rows are copies.
+    Bins are numbered lot by lot in the given order of the rows; without one, in the
+    order in which the partitions of ``docs`` hold them. Copies are texts with the
+    same words in any letter case. A text without words gets one piece of no words in
+    a bin of its own; a null text counts as an empty one. Rows without a source conflict
+    with no other by source; repeated rows are copies.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    places = {f"place_{i}": c for i, c in enumerate(order or [F.monotonically_increasing_id()])}
+    measured = materialize(
+        docs.select(
+            *(c.alias(name) for name, c in places.items()),
+            F.col("doc_id").cast("long").alias("doc_id"),
+            F.col("source").cast("string").alias("source"),
+            measures(F.col("text")).alias("m"),
+        ).select(*places, "doc_id", "source", "m.*"),
+        "packing-measures",
+    )
+    lots = max(1, -(-measured.count() // lot))
+    ordered = measured.repartitionByRange(min(partitions, lots), *places).sortWithinPartitions(*places)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh64_intdigest as digest
-
         next_bin = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
 
         def placed() -> pa.RecordBatch:
             nonlocal next_bin
             sources: dict[str, int] = {}
-            seen: dict[int, int] = {}
-            for _, _, _, text_hash in rows:
-                seen[text_hash] = seen.get(text_hash, 0) + 1
-            copies = {h: i for i, h in enumerate(h for h, n in seen.items() if n > 1)}
+            groups = copy_groups([keys for _, _, _, keys in rows])
+            copies = {g: i for i, g in enumerate(g for g, n in Counter(groups).items() if n > 1)}
             pieces, out = [], []
-            for doc_id, source, words, text_hash in rows:
+            for (doc_id, source, words, _), group in zip(rows, groups):
                 for piece, first in enumerate(range(0, max(words, 1), capacity)):
                     size = min(capacity, words - first)
-                    pieces.append((size, -1 if source is None else sources.setdefault(source, len(sources)), copies.get(text_hash, -1)))
+                    pieces.append((size, -1 if source is None else sources.setdefault(source, len(sources)), copies.get(group, -1)))
                     out.append((doc_id, piece, first, size))
             found = best_fit([p if p[0] else (capacity, -1, -1) for p in pieces], capacity)
             doc_id, piece, first, size = zip(*out)
@@ -103,18 +141,17 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, lot: int = LOT) -> DataFrame
             return pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "bin_id", "first_word", "n_words"])
 
         for batch in batches:
-            for doc_id, source, text in zip(*(batch.column(i) for i in range(3))):
-                words = utf8(text.as_py()).lower().split()
-                rows.append((doc_id.as_py(), source.as_py(), len(words), digest(b" ".join(words))))
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                rows.append(row)
                 if len(rows) == lot:
                     yield placed()
                     rows.clear()
         if rows:
             yield placed()
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text").mapInArrow(packed, PLACED)
+    return ordered.select("doc_id", "source", "n_words", "copy_keys").mapInArrow(packed, PLACED)
 
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of ``CAPACITY`` words."""
-    return pack(read_table(spark, tables_dir, "documents"))
+    return pack(read_table(spark, tables_dir, "documents"), order=stored_order())

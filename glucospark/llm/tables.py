@@ -13,6 +13,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def stored_order() -> list[Column]:
+    """What sorts the rows of a table just read from Parquet files as they were written.
+
+    Spark deals files to tasks by size, so the order of partitions says nothing. Files
+    that Spark wrote go by the number in their names, which may outgrow its five digits.
+    """
+    file = F.col("_metadata.file_path")
+    return [F.regexp_extract(file, r"part-(\d+)-[^/]*$", 1).try_cast("long"), F.length(file), file, F.col("_metadata.row_index")]
+
+
 def broadcast_if_small(df: DataFrame, weight: Column | None = None) -> DataFrame:
     """Mark a materialized ``df`` for broadcasting only if it has at most ``BROADCAST_ROWS`` rows.
 

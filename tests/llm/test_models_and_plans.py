@@ -113,5 +113,14 @@ def test_packing_respects_room_and_conflicts(spark):
         assert group.n_words.sum() <= 300 and len(own) == len(set(own)) and not {502, 503} <= set(group.doc_id)
 
 
+def test_sequences_follow_the_order_of_the_files(spark, tmp_path):
+    # Later files are larger, so Spark reads them first.
+    docs = spark.range(12000).selectExpr("id AS doc_id", "'s' || id AS source", "repeat('w' || sha2(string(id), 256) || ' ', int(1 + id / 1000)) AS text")
+    docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    placed = packing.document_packing(spark, str(tmp_path)).toPandas()
+    lots = placed.groupby(placed.bin_id.to_numpy() // 2**36).doc_id.agg(["min", "max"]).sort_index()
+    assert len(lots) > 1 and (lots["max"].to_numpy()[:-1] < lots["min"].to_numpy()[1:]).all()
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     assert packing.best_fit([(6, 0, -1), (5, 1, -1), (4, 0, -1), (4, 2, -1)], 10) == [0, 1, 1, 0]
