@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences, with conflicts.
 
 A sequence (bin) holds ``capacity`` words. Two pieces that come from one source,
-or from copies of one text, do not share a bin, so that a sequence is varied and
+or from near copies of one text, do not share a bin, so that a sequence is varied and
 never shows a text twice. Open bins are kept by their remaining room, each with a
 bitmap of its sources and one of its groups of copies. A piece goes to the tightest
 bin it fits: the search starts at the smallest sufficient room and moves on to the
@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glucospark.llm.line_dedup import minhash_bands
 from glucospark.llm.linking import smallest_linked
 from glucospark.llm.tables import read_table, stored_order, utf8
 from glucospark.session import materialize, ship_package
@@ -33,6 +34,10 @@ from glucospark.session import materialize, ship_package
 CAPACITY = 2048
 #: Documents that are packed together; also bounds the open bins.
 LOT = 4096
+#: Near copies share most of their runs of so many words.
+SHINGLE_WORDS = 5
+#: Texts hashed at once.
+BLOCK = 64
 
 
 def best_fit(pieces: list[tuple[int, int, int]], capacity: int) -> list[int]:
@@ -72,16 +77,32 @@ def best_fit(pieces: list[tuple[int, int, int]], capacity: int) -> list[int]:
 PLACED = "doc_id long, piece int, bin_id long, first_word long, n_words long"
 
 
+def word_shingles(words: list[bytes]) -> np.ndarray:
+    """32-bit hashes of all runs of ``SHINGLE_WORDS`` words; a shorter text is one run."""
+    from xxhash import xxh64_intdigest as digest
+
+    hashes = np.array([digest(w) for w in words] or [0], np.uint64)
+    size = min(SHINGLE_WORDS, len(hashes))
+    key = np.zeros(len(hashes) - size + 1, np.uint64)
+    for i in range(size):
+        key = (key ^ hashes[i : i + len(key)]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(29)
+    return (key >> np.uint64(32)).astype(np.uint32)
+
+
 def measures(text: Column) -> Column:
-    """Words of each text, and a key that copies have in common."""
+    """Words of each text, and MinHash keys of which near copies have at least one in common."""
 
     @F.pandas_udf("n_words long, copy_keys array<long>")
     def measured(texts: pd.Series) -> pd.DataFrame:
-        from xxhash import xxh64_intdigest as digest
-
-        words = [utf8(t).lower().split() for t in texts]
-        keys = [np.array([digest(b" ".join(w)) - (1 << 63)]) for w in words]
-        return pd.DataFrame({"n_words": pd.Series(map(len, words), dtype="int64"), "copy_keys": pd.Series(keys, dtype=object)})
+        n_words, keys = [], []
+        for at in range(0, len(texts), BLOCK):
+            words = [utf8(t).lower().split() for t in texts[at : at + BLOCK]]
+            shingles = [word_shingles(w) for w in words]
+            starts = np.cumsum([0, *map(len, shingles[:-1])])
+            n_words.extend(map(len, words))
+            keys.extend(minhash_bands(np.concatenate(shingles), starts))
+        return pd.DataFrame({"n_words": pd.Series(n_words, dtype="int64"), "copy_keys": pd.Series(keys, dtype=object)})
 
     return measured(text)
 
@@ -97,8 +118,8 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, lot: int = LOT, order: list[
     """One row for each piece: ``doc_id, piece, bin_id, first_word, n_words``.
 
     Bins are numbered lot by lot in the given order of the rows; without one, in the
-    order in which the partitions of ``docs`` hold them. Copies are texts with the
-    same words in any letter case. A text without words gets one piece of no words in
+    order in which the partitions of ``docs`` hold them. Copies are texts that share most
+    runs of words in any letter case. A text without words gets one piece of no words in
     a bin of its own; a null text counts as an empty one. Rows without a source conflict
     with no other by source; repeated rows are copies.
     """

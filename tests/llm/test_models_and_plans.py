@@ -122,5 +122,14 @@ def test_sequences_follow_the_order_of_the_files(spark, tmp_path):
     assert len(lots) > 1 and (lots["max"].to_numpy()[:-1] < lots["min"].to_numpy()[1:]).all()
 
 
+def test_near_copies_of_two_sources_do_not_share_a_sequence(spark):
+    rng = random.Random(15)
+    text = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    edited = [*text[:200], "edited", *text[201:]]
+    docs = spark.createDataFrame([(1, "a", " ".join(text)), (2, "b", " ".join(edited)), (3, "c", "other words")], "doc_id long, source string, text string")
+    placed = {r.doc_id: r.bin_id for r in packing.pack(docs).collect()}
+    assert placed[1] != placed[2] and placed[3] in (placed[1], placed[2])
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     assert packing.best_fit([(6, 0, -1), (5, 1, -1), (4, 0, -1), (4, 2, -1)], 10) == [0, 1, 1, 0]
