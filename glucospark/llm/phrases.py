@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -35,7 +36,7 @@ REPORTED = 2000
 #: A phrase inside a longer one that makes up at least this share (in percent) of its occurrences isn't reported.
 COVERED_PERCENT = 50
 #: Words of a block, and bytes of a text that are split into words at once.
-BLOCK_WORDS = 200_000
+BLOCK_WORDS = 50_000
 SLICE_BYTES = 1 << 20
 #: Bits of the bitmap of frequent phrases (16 MB).
 FILTER_BITS = 27
@@ -153,10 +154,23 @@ def extended(relation: DataFrame, frequent: np.ndarray, last: bool) -> DataFrame
     return relation.select("lang", "phrases", "places").mapInArrow(extend, RELATION)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
+    """Hand blocks to Python a few at a time, since each is a large row."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(relation: DataFrame, name: str) -> DataFrame:
     """The relation written to the shared folder, in row groups of a few blocks."""
     path = new_table_path(relation.sparkSession, name)
-    relation.write.option("parquet.block.size", str(16 << 20)).parquet(path)
+    with small_batches(relation.sparkSession):
+        relation.write.option("parquet.block.size", str(16 << 20)).parquet(path)
     return relation.sparkSession.read.schema(relation.schema).parquet(path)
 
 
