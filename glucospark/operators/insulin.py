@@ -12,7 +12,7 @@ rows, not elapsed minutes.
 Two forms are provided:
 
 * ``insulin_on_board`` - a continuous series over a long table, as a sum of
-  ``lag`` terms over one window specification (JVM-side, one sort);
+  ``lag`` terms within blocks that overlap by the lags;
 * ``window_iob`` - IOB inside one window's context array, using only the doses in
   that array (higher-order array functions, no shuffle at all).
 """
@@ -25,8 +25,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glucospark.operators.ordering import with_global_position
+from glucospark.session import materialize
+
 ACTION_MINUTES = 240
 STEP_MINUTES = 5
+#: Readings that one task orders at once.
+ROWS_PER_BLOCK = 200_000
 
 
 def decay_steps(action_minutes: int = ACTION_MINUTES, step_minutes: int = STEP_MINUTES) -> int:
@@ -42,6 +47,19 @@ def total_bolus(meal: Column | str = "meal_bolus", bolus: Column | str = "bolus"
     return fill(meal) + fill(bolus)
 
 
+def in_overlapping_blocks(df: DataFrame, order: list[Column], overlap: int, rows_per_block: int) -> DataFrame:
+    """Deal rows out in ``order`` to blocks that also hold the last ``overlap`` rows of the block before.
+
+    Adds ``_block``, and ``_carried`` for the copies. Whatever looks back at most
+    ``overlap`` rows has the same result in a block as over all rows.
+    """
+    placed = with_global_position(materialize(df, "rows-in-order"), order, "_pos")
+    block, place = F.floor((F.col("_pos") - 1) / rows_per_block), F.pmod(F.col("_pos") - 1, F.lit(rows_per_block))
+    blocks = F.when(place >= rows_per_block - overlap, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    dealt = placed.withColumn("_ahead", F.explode(blocks))
+    return dealt.withColumn("_block", block + F.col("_ahead")).withColumn("_carried", F.col("_ahead") == 1).drop("_pos", "_ahead")
+
+
 def insulin_on_board(
     df: DataFrame,
     dose_col: str,
@@ -50,15 +68,23 @@ def insulin_on_board(
     out_col: str = "iob",
     action_minutes: int = ACTION_MINUTES,
     step_minutes: int = STEP_MINUTES,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """Add the continuous IOB of ``dose_col`` per partition, in ``order_cols`` order."""
+    """Add the continuous IOB of ``dose_col`` per partition, in ``order_cols`` order.
+
+    A partition of any size is spread over blocks, such as all rows without a patient.
+    """
     n = decay_steps(action_minutes, step_minutes)
-    w = Window.partitionBy(*partition_cols).orderBy(*order_cols)
+    if rows_per_block < n:
+        raise ValueError(f"a block must hold at least {n} rows")
+    order = [F.col(c).asc_nulls_first() for c in [*partition_cols, *order_cols]]
+    dealt = in_overlapping_blocks(df, order, n - 1, rows_per_block)
+    w = Window.partitionBy("_block", *partition_cols).orderBy(*order_cols)
     terms = [
         F.coalesce(F.lag(dose_col, k).over(w), F.lit(0.0)) * F.lit((n - k) / n)
         for k in range(n)
     ]
-    return df.withColumn(out_col, reduce(add, terms))
+    return dealt.withColumn(out_col, reduce(add, terms)).where("NOT _carried").drop("_block", "_carried")
 
 
 def window_iob(

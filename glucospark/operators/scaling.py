@@ -145,6 +145,19 @@ def reduce_sum(cols: list[Column]) -> Column:
     return total
 
 
+def principal_components(cov: np.ndarray, k: int) -> tuple[list[list[float]], list[float]]:
+    """The ``k`` components of a covariance with the largest variances, and those variances."""
+    values, vectors = np.linalg.eigh(cov)
+    order = np.argsort(values)[::-1][:k]
+    comps = []
+    for idx in order:
+        v = vectors[:, idx]
+        if v[np.argmax(np.abs(v))] < 0:
+            v = -v
+        comps.append([float(a) for a in v])
+    return comps, [float(values[i]) for i in order]
+
+
 class ChannelPCA:
     def __init__(self, k: int, channels: int):
         self.k = k
@@ -162,16 +175,5 @@ class ChannelPCA:
         for i in range(c_n):
             for j in range(i, c_n):
                 cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-        values, vectors = np.linalg.eigh(cov)
-        order = np.argsort(values)[::-1][: self.k]
-        comps = []
-        for idx in order:
-            v = vectors[:, idx]
-            if v[np.argmax(np.abs(v))] < 0:
-                v = -v
-            comps.append([float(a) for a in v])
-        return ChannelPCAModel(
-            [float(row[f"m{c}"]) for c in range(c_n)],
-            comps,
-            [float(values[i]) for i in order],
-        )
+        comps, variances = principal_components(cov, self.k)
+        return ChannelPCAModel([float(row[f"m{c}"]) for c in range(c_n)], comps, variances)

@@ -22,6 +22,10 @@ CHANNELS = ["cgm", "basal", "meal_bolus", "bolus"]
 READING_ORDER = ["ts", "record_id", "upload_ts"]
 
 WINDOW_KEY = ["subject_id", "day", "window_idx"]
+DAY_WINDOWS = (
+    "subject_id bigint, day date, "
+    "windows array<struct<window_idx bigint, start_ts timestamp_ntz, x array<array<double>>, y array<double>>>"
+)
 
 
 def number_readings(clean: DataFrame) -> DataFrame:
@@ -81,6 +85,27 @@ def windows_to_sequences(windows: DataFrame, context_steps: int, horizon: int =
     )
 
 
+def windows_by_day(clean: DataFrame, context_steps: int, horizon: int = HORIZON, *more_keys: str) -> DataFrame:
+    """All complete windows of each patient-day in one row, which has an empty array where there are none."""
+    size = context_steps + horizon
+    readings = F.array_sort(F.collect_list(F.struct(*READING_ORDER, *CHANNELS)))
+    days = clean.groupBy("subject_id", "day", *more_keys).agg(readings.alias("readings"))
+
+    def window(index):
+        rows = F.slice("readings", index * size + 1, size)
+        return F.struct(
+            index.cast("long").alias("window_idx"),
+            rows[0]["ts"].alias("start_ts"),
+            F.transform(F.slice(rows, 1, context_steps), lambda r: F.array(*[r[c] for c in CHANNELS])).alias("x"),
+            F.transform(F.slice(rows, context_steps + 1, horizon), lambda r: r["cgm"]).alias("y"),
+        )
+
+    full = F.floor(F.size("readings") / size).cast("int")
+    indices = F.slice(F.sequence(F.lit(0), full), F.lit(1), full)
+    measured = lambda w: F.forall(w["x"], lambda r: r[0].isNotNull()) & F.forall(w["y"], lambda v: v.isNotNull())
+    return days.select("subject_id", "day", F.filter(F.transform(indices, window), measured).alias("windows"))
+
+
 def steps_to_sequences(steps: DataFrame) -> DataFrame:
     """One context matrix per window from a row per step, whatever the order of the rows."""
     rows = F.array_sort(F.collect_list(F.struct("step", F.array(*CHANNELS).alias("values"))))

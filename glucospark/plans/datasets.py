@@ -11,7 +11,7 @@
 6. write the sequences partitioned by ``split`` so readers of one split prune
    the others at the file level.
 
-Prepared datasets are memoised per (application, input folder, context length)
+Prepared datasets are memoised per (application, state of the log, context length)
 so that jobs run in one session share one written copy.
 """
 
@@ -116,8 +116,9 @@ _PREPARED: dict[tuple, PreparedDataset] = {}
 
 
 def prepared_dataset(spark: SparkSession, data_dir: str, context_steps: int) -> PreparedDataset:
-    """The prepared dataset for ``data_dir``'s device log, built once per session."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), context_steps)
+    """The prepared dataset for ``data_dir``'s device log, built once per session and state of the log."""
+    state = tables.table_state(spark, data_dir, "device_log")
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), state, context_steps)
     if key not in _PREPARED:
         raw = tables.read_table(spark, data_dir, "device_log", RAW_COLUMNS)
         _PREPARED[key] = prepare_split_dataset(spark, raw, context_steps)

@@ -121,10 +121,10 @@ _FITTED: dict[tuple, FeaturePipelineModel] = {}
 
 def fitted_pipeline(spark: SparkSession, data_dir: str, variant: str, context_steps: int = 60) -> FeaturePipelineModel:
     """The variant's feature statistics fitted on the training split, memoised per session."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), variant, context_steps)
+    dataset = prepared_dataset(spark, data_dir, context_steps)
+    key = (dataset.path, variant)
     if key not in _FITTED:
-        train = prepared_dataset(spark, data_dir, context_steps).split("train")
-        _FITTED[key] = FeaturePipeline(variant).fit(train)
+        _FITTED[key] = FeaturePipeline(variant).fit(dataset.split("train"))
     return _FITTED[key]
 
 

@@ -1,26 +1,25 @@
 """Incremental jobs: apply the device log one upload day at a time.
 
-Both jobs treat the rows uploaded on one calendar day (by ``upload_ts``) as one
-batch, apply batches in date order, and record every applied batch, so a job
-that stops between batches resumes where it stopped and re-running a batch
-changes nothing.
-
-* ``merge_device_log_upserts`` keeps a curated copy of the log keyed by
-  ``record_id`` (latest upload wins), rewriting only touched key buckets.
-* ``incremental_window_refresh`` keeps the 60-step window table current: each
-  batch rebuilds only the (subject_id, day) pairs that gained rows, from every
-  row received so far, and rewrites only the (day, subject bucket) partitions
-  that hold them.
+The rows uploaded on one calendar day (by ``upload_ts``) form a batch. Each batch adds
+one version to an append-only table; earlier versions are never rewritten, a job that
+stops resumes with the first batch that is missing, and applying a batch again changes
+nothing.
+
+* ``merge_device_log_upserts`` keeps the current record of every ``record_id``.
+* ``incremental_window_refresh`` keeps the 60-step windows: a version lists the
+  patient-days that its batch touched, each with all its windows, and replaces these
+  days in earlier versions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucospark.operators import cleaning, upsert, windows
+from glucospark.operators import cleaning, windows
+from glucospark.operators.versions import VersionedTable, apply_batches, column_types, latest_per_key
 from glucospark.plans.readings import DEDUPE_DEVICE_RECORDS_SQL
 from glucospark.plans.windowing import SEQUENCES_60_SQL
 from glucospark.session import materialize, new_table_path
@@ -32,134 +31,63 @@ INCREMENTAL_WINDOW_REFRESH_SQL = f"""
 SELECT subject_id, day, window_idx, start_ts, x, y FROM ({SEQUENCES_60_SQL}) AS s
 """
 
-SUBJECT_BUCKETS = 8
-# Upload days applied per Spark job by the registered jobs (a week of uploads).
-BATCHES_PER_JOB = 7
 
+def upload_day() -> F.Column:
+    return F.to_date("upload_ts").cast("string")
 
-def upload_batches(log: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The log staged by upload date, and the batch ids (dates) in order.
 
-    Only the list of distinct upload dates reaches the driver: one entry per day.
-    """
-    staged = materialize(log.withColumn("_batch", F.to_date("upload_ts").cast("string")), "upload_batches",
-                         partition_by=["_batch"])
-    days = sorted(r["_batch"] for r in staged.select("_batch").distinct().collect())
-    return staged, days
-
-
-def apply_batches(
-    target_path: str,
-    staged: DataFrame,
-    batch_ids: list[str],
-    apply: Callable[[DataFrame, str], None],
-    stop_after: int | None = None,
-    batches_per_job: int = 1,
-) -> int:
-    """Apply not-yet-applied batches in order; returns how many were applied now.
-
-    ``batches_per_job`` consecutive batches may share one Spark job. Both jobs
-    below are insensitive to order within such a group (latest upload wins;
-    patient-days are rebuilt from every row received so far), so the table
-    after the group equals the table after applying its batches one by one, and
-    each batch is still recorded on its own. ``stop_after`` stops the job after
-    that many batches, as an interruption would.
-    """
-    log = upsert.BatchLog(staged.sparkSession, target_path)
-    done = log.applied()
-    pending = [b for b in batch_ids if b not in done]
-    if stop_after is not None:
-        pending = pending[:stop_after]
-    for i in range(0, len(pending), batches_per_job):
-        group = pending[i:i + batches_per_job]
-        apply(staged.filter(F.col("_batch").isin(group)).drop("_batch"), group[-1])
-        for batch in group:
-            log.mark(batch)
-    return len(pending)
+def staged_by_upload_day(log: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The log with a folder for each upload day (``batch``), and the days; only these reach the driver."""
+    staged = materialize(log.withColumn("batch", upload_day()), "uploads", partition_by=["batch"])
+    return staged, sorted(r.batch for r in staged.select("batch").distinct().collect())
 
 
-def merge_upload_batch(target_path: str) -> Callable[[DataFrame, str], None]:
-    def apply(batch: DataFrame, _batch_id: str) -> None:
-        upsert.upsert_latest(
-            target_path, batch, ["record_id"], ["upload_ts"], upsert.range_bucket("record_id")
-        )
+def merge_device_log_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated device log keyed by record_id, kept current by one upload day at a time."""
+    log = tables.device_log(spark, data_dir).where("record_id IS NOT NULL")
+    staged, days = staged_by_upload_day(log)
+    table = VersionedTable(spark, new_table_path(spark, "curated-log"))
+    apply_batches(table, days, partial(changed_records, staged))
+    return current_records(table, log)
 
-    return apply
 
+def changed_records(staged: DataFrame, batch: str) -> DataFrame:
+    """The latest upload of each record within one batch."""
+    return cleaning.dedupe_records(staged.where(F.col("batch") == batch).drop("batch"))
 
-def merge_device_log_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated device log keyed by record_id, built by merging one upload day at a time.
 
-    The job is stopped halfway and resumed from its batch log, as after a
-    failure; the resumed run skips the batches already applied.
-    """
-    log = tables.device_log(spark, data_dir).filter(F.col("record_id").isNotNull())
-    staged, days = upload_batches(log)
-    target = new_table_path(spark, "curated_device_log")
-    apply = merge_upload_batch(target)
-    apply_batches(target, staged, days, apply, stop_after=len(days) // 2, batches_per_job=BATCHES_PER_JOB)
-    apply_batches(target, staged, days, apply, batches_per_job=BATCHES_PER_JOB)
-    return upsert.read_upserted(spark, target, staged.drop("_batch").withColumn(upsert.BUCKET_COL, F.lit(0)).schema)
-
-
-def refresh_windows_batch(
-    target_path: str, received: DataFrame, context_steps: int = 60
-) -> Callable[[DataFrame, str], None]:
-    """Rebuild the windows of every patient-day a batch touches."""
-    spark = received.sparkSession
-    bucket = F.pmod(F.xxhash64("subject_id"), F.lit(SUBJECT_BUCKETS)).cast("int").alias("bucket")
-
-    def apply(batch: DataFrame, batch_id: str) -> None:
-        touched = batch.select("subject_id", "day").distinct()
-        so_far = received.filter(F.col("_batch") <= batch_id).drop("_batch")
-        rows = so_far.join(touched, [so_far["subject_id"].eqNullSafe(touched["subject_id"]),
-                                     so_far["day"] == touched["day"]], "left_semi")
-        fresh = windows.build_sequences(rows, context_steps).select("*", bucket)
-        # One marker row (window_idx NULL) per touched partition, so that a
-        # partition whose windows all disappear is still overwritten.
-        markers = touched.select(
-            F.lit(None).cast("long").alias("subject_id"), "day",
-            F.lit(None).cast("long").alias("window_idx"), F.lit(None).cast("timestamp_ntz").alias("start_ts"),
-            F.lit(None).cast("array<array<double>>").alias("x"), F.lit(None).cast("array<double>").alias("y"),
-            bucket,
-        ).distinct()
-        # Read only the day partitions this batch touches (bounded by the days it spans).
-        days = [r["day"].isoformat() for r in touched.select("day").distinct().collect()]
-        current = upsert.try_read_partitions(spark, target_path, "day", days, fresh.schema)
-        out = fresh.unionByName(markers)
-        if current is not None:
-            parts = touched.select("day", bucket).distinct()
-            kept = current.filter(F.col("window_idx").isNotNull()).join(parts, ["day", "bucket"], "left_semi").join(
-                touched, [current["subject_id"].eqNullSafe(touched["subject_id"]),
-                          current["day"] == touched["day"]], "left_anti"
-            )
-            out = kept.unionByName(out)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "bucket")
-            .parquet(target_path)
-        )
-
-    return apply
+def current_records(table: VersionedTable, log: DataFrame) -> DataFrame:
+    return latest_per_key(table.read(column_types(log)), ["record_id"], ["upload_ts"]).select(*log.columns)
 
 
 def incremental_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """60-step window table kept current one upload day at a time (stopped and resumed halfway)."""
-    log = tables.device_log(spark, data_dir)
-    clean = cleaning.clean_readings(log).withColumn("_batch", F.to_date("upload_ts").cast("string"))
-    received = materialize(clean, "received_readings", partition_by=["day"])
-    days = sorted(r["_batch"] for r in received.select("_batch").distinct().collect())
-    target = new_table_path(spark, "window_table")
-    apply = refresh_windows_batch(target, received)
-    apply_batches(target, received, days, apply, stop_after=len(days) // 2, batches_per_job=BATCHES_PER_JOB)
-    apply_batches(target, received, days, apply, batches_per_job=BATCHES_PER_JOB)
-    return read_window_table(spark, target)
-
-
-def read_window_table(spark: SparkSession, path: str) -> DataFrame:
-    """The live windows of a refreshed window table."""
-    table = spark.read.parquet(path)
-    return table.filter(F.col("window_idx").isNotNull()).select(
-        "subject_id", "day", "window_idx", "start_ts", "x", "y"
-    )
+    """60-step windows kept current by one upload day at a time."""
+    clean = cleaning.clean_readings(tables.device_log(spark, data_dir))
+    received = materialize(clean.withColumn("batch", upload_day()), "received-readings", partition_by=["day"])
+    table = VersionedTable(spark, new_table_path(spark, "window-table"))
+    refresh_windows(table, received)
+    return current_windows(table)
+
+
+def refresh_windows(table: VersionedTable, received: DataFrame, upto: str | None = None) -> int:
+    """Apply the batches of ``received`` (clean readings with ``batch``) that the table lacks, ``upto`` one if given."""
+    touched = received.groupBy("batch").agg(F.collect_set("day").alias("days")).collect()
+    days_of = {r.batch: r.days for r in touched if upto is None or r.batch <= upto}
+    return apply_batches(table, days_of, lambda batch: windows_of_touched_days(received, batch, days_of[batch]))
+
+
+def windows_of_touched_days(received: DataFrame, batch: str, days: list) -> DataFrame:
+    """``subject_id, day, windows`` of the patient-days that gain readings, from all readings received so far.
+
+    Naming the days lets the scan skip all others.
+    """
+    so_far = received.where((F.col("batch") <= batch) & F.col("day").isin(days))
+    gaining = so_far.where(F.col("batch") == batch).select(F.col("subject_id").alias("gaining"), F.col("day").alias("on")).distinct()
+    rows = so_far.join(gaining, so_far["subject_id"].eqNullSafe(gaining["gaining"]) & (so_far["day"] == gaining["on"]), "left_semi")
+    return windows.windows_by_day(rows, 60)
+
+
+def current_windows(table: VersionedTable) -> DataFrame:
+    """The windows of each patient-day's latest version."""
+    days = latest_per_key(table.read(windows.DAY_WINDOWS), ["subject_id", "day"], ["version"])
+    return days.select("subject_id", "day", F.inline("windows"))

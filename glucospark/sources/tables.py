@@ -76,3 +76,10 @@ def context_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "forecast_log", FORECAST_LOG_COLUMNS)
+
+
+def table_state(spark: SparkSession, data_dir: str, name: str) -> tuple[int, int]:
+    """Size and time of the last change of a table, which differ once rows have arrived."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getContentSummary(path).getLength(), files.getFileStatus(path).getModificationTime()

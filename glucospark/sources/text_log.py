@@ -29,6 +29,17 @@ RAW_TEXT_SCHEMA = {
 }
 
 
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, header``: the first line of each text file under ``path`` that isn't empty.
+
+    Only the line at a file's lowest row number counts, so no later line can pass for a
+    header whatever it says. A partial aggregate leaves one line for each task and file.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
+    numbered = lines.where(F.trim("value") != "").withColumn("row", F.monotonically_increasing_id())
+    return numbered.groupBy("file").agg(F.min_by("value", F.struct("at", "row")).alias("header"))
+
+
 def read_device_log_text(
     spark: SparkSession,
     path: str,
@@ -40,17 +51,17 @@ def read_device_log_text(
 
     ``columns`` maps the wanted columns to their types; ``names`` gives the export's own
     name of a column where it differs, as in ``{"device_dt_tm": "DeviceDtTm"}``. Columns
-    that a file lacks, empty fields and numbers that cannot be read are NULL. A header
-    is the line that names the device time; text without one raises ``ValueError``.
+    that a file lacks, empty fields and numbers that cannot be read are NULL. The header
+    is the first line of each file and must name the device time; a file whose first
+    line doesn't raises ``ValueError``.
     """
     wanted = columns or RAW_TEXT_SCHEMA
     theirs = {column: (names or {}).get(column, column) for column in wanted}
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
-    fields = F.split(F.regexp_replace("value", '[\\r"]', ""), re.escape(sep))
-    is_header = F.array_contains(fields, theirs.get("device_dt_tm", next(iter(theirs.values()))))
-    headers = lines.where(is_header).groupBy(fields.alias("fields")).agg(F.collect_set("file").alias("files")).collect()
-    if not headers and not lines.isEmpty():
-        raise ValueError(f"no header line with the column {theirs.get('device_dt_tm')!r} under {path}")
+    time_column = theirs.get("device_dt_tm", next(iter(theirs.values())))
+    fields = F.split(F.regexp_replace("header", '[\\r"]', ""), re.escape(sep))
+    headers = first_lines(spark, path).groupBy(fields.alias("fields")).agg(F.collect_list("file").alias("files")).collect()
+    if unnamed := [h.files[0] for h in headers if time_column not in h.fields]:
+        raise ValueError(f"the first line of {unnamed[0]} has no column {time_column!r}")
 
     def read(header: list[str], files: list[str]) -> DataFrame:
         places = {name: f"c{i}" for i, name in reversed(list(enumerate(header)))}

@@ -4,49 +4,57 @@ Every job takes a streaming DataFrame, writes to a durable sink and keeps its
 progress in a checkpoint folder, so a stopped query restarted on the same
 checkpoint continues without losing or repeating rows:
 
-* ``ingest_device_log``   - upsert sink keyed by record_id (latest upload wins);
-* ``hourly_site_counts``  - streaming aggregation state, upserted per micro-batch;
+* ``ingest_device_log``   - the log as it arrives, read by record_id (latest upload wins);
+* ``hourly_site_counts``  - streaming aggregation state, changed counts per micro-batch;
 * ``latest_readings``     - per-patient state of the newest valid reading;
+* ``next_hour_forecasts`` - per-patient state of the latest readings, forecasts that change;
 * ``route_timestamp_rejects`` - valid rows and quarantined rows to two file sinks;
 * ``forecast_accuracy``   - de-duplicated forecasts joined to a static readings
   table, summed per micro-batch into an idempotent per-batch partials table;
 * ``score_contexts``      - decode and score uploaded context files, append sink;
 * ``complete_windows``    - windows of patient-days closed by the event-time watermark.
 
-``foreachBatch`` sinks are idempotent per batch id (an upsert whose result does
-not change when a batch is replayed, or an overwrite of the batch's own
-folder), which together with the checkpoint gives exactly-once results.
+``foreachBatch`` sinks are idempotent per batch id (a version that is there already, or
+an overwrite of the batch's own folder), which together with the checkpoint gives
+exactly-once results. Tables of versions only grow; no micro-batch reads or rewrites them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from glucospark.functions.device_time import event_time, parse_device_time, reject_reason, start_of_hour
-from glucospark.operators import cleaning, evaluation, upsert
-from glucospark.operators.windows import CHANNELS
+from glucospark.operators import cleaning, evaluation, windows
+from glucospark.operators.linear import LinearForecaster
+from glucospark.operators.versions import VersionedTable
+from glucospark.session import ship_package
 from glucospark.sources import npy
 
 AVAILABLE_NOW = {"availableNow": True}
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _start(writer, checkpoint: str, trigger: dict | None):
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def ingest_device_log(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep a bronze copy of the log with one row per record_id, the latest upload winning."""
+def _versions(table: VersionedTable):
+    """A sink that adds one version for each micro-batch; one that is replayed adds nothing."""
+    return lambda batch, batch_id: table.append(f"{batch_id:012d}", batch)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert.upsert_latest(table_path, batch, ["record_id"], ["upload_ts"], upsert.range_bucket("record_id"))
 
+def ingest_device_log(stream: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a bronze copy of the log; ``latest_per_key`` reads one row per record_id from it."""
     rows = stream.filter(F.col("record_id").isNotNull())
-    return _start(rows.writeStream.foreachBatch(merge), checkpoint, trigger)
+    return _start(rows.writeStream.foreachBatch(_versions(table)), checkpoint, trigger)
 
 
-def hourly_site_counts(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def hourly_site_counts(stream: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running valid-row and glucose-reading counts per site and device hour, late rows included."""
     valid = stream.select("site_id", "cgm_val", parse_device_time("device_dt_tm").alias("ts")).filter(
         F.col("ts").isNotNull()
@@ -54,16 +62,10 @@ def hourly_site_counts(stream: DataFrame, table_path: str, checkpoint: str, trig
     counts = valid.groupBy("site_id", start_of_hour("ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.count("cgm_val").alias("readings")
     )
+    return _start(counts.writeStream.outputMode("update").foreachBatch(_versions(table)), checkpoint, trigger)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.upsert_latest(
-            table_path, batch.withColumn("_version", F.lit(batch_id)), ["site_id", "hour_start"], ["_version"]
-        )
-
-    return _start(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger)
 
-
-def latest_readings(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def latest_readings(stream: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Each patient's newest valid glucose reading; late uploads of older readings never win."""
     valid = stream.select(
         "pt_id", "record_id", "upload_ts", F.col("cgm_val").alias("cgm"),
@@ -72,11 +74,61 @@ def latest_readings(stream: DataFrame, table_path: str, checkpoint: str, trigger
     order = F.struct("ts", "upload_ts", "record_id")
     newest = valid.groupBy("pt_id").agg(F.max_by(F.struct("ts", "cgm", "record_id", "upload_ts"), order).alias("r"))
     flat = newest.select("pt_id", "r.ts", "r.cgm", "r.record_id", "r.upload_ts")
+    return _start(flat.writeStream.outputMode("update").foreachBatch(_versions(table)), checkpoint, trigger)
+
+
+class LatestReadings(StatefulProcessor):
+    """Keeps each patient's latest readings as state, and passes them on whenever they change.
+
+    State has no time limit: patients who pause for weeks go on from where they stopped.
+    """
+
+    READING = "ts timestamp_ntz, record_id bigint, upload_ts timestamp_ntz, cgm double, basal double, meal_bolus double, bolus double"
+
+    def __init__(self, context_steps: int):
+        self.context_steps = context_steps
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert.upsert_latest(table_path, batch, ["pt_id"], ["ts", "upload_ts", "record_id"])
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getListState("latest", self.READING)
 
-    return _start(flat.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        names = [field.split()[0] for field in self.READING.split(", ")]
+        order = names[:3]
+        known = pd.DataFrame(list(self.latest.get()), columns=names)
+        arrived = pd.concat([part[names] for part in rows])
+        both = pd.concat([known, arrived]) if len(known) else arrived
+        latest = both.sort_values(order, kind="stable").tail(self.context_steps).reset_index(drop=True)
+        if latest.equals(known):
+            return
+        self.latest.put(list(latest.itertuples(index=False, name=None)))
+        if len(latest) == self.context_steps:
+            x = latest[names[3:]].to_numpy(float).tolist()
+            yield pd.DataFrame({"subject_id": [key[0]], "issued_ts": [latest["ts"].iloc[-1]], "x": [x]})
+
+    def close(self) -> None:
+        pass
+
+
+def next_hour_forecasts(
+    stream: DataFrame, model: LinearForecaster, table: VersionedTable, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """A new forecast for every patient whose latest readings a micro-batch changes.
+
+    State lives in RocksDB on the executors, so it may outgrow their memory.
+    """
+    spark = stream.sparkSession
+    ship_package(spark)
+    readings = cleaning.clean_readings(stream).where("subject_id IS NOT NULL AND cgm IS NOT NULL")
+    contexts = readings.groupBy("subject_id").transformWithStateInPandas(
+        LatestReadings(model.context_steps), "subject_id bigint, issued_ts timestamp_ntz, x array<array<double>>", "Update", "None"
+    )
+    forecasts = contexts.select("subject_id", "issued_ts", model.forecast("x").alias("predicted_cgm"))
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return _start(forecasts.writeStream.outputMode("update").foreachBatch(_versions(table)), checkpoint, trigger)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def route_timestamp_rejects(
@@ -147,11 +199,11 @@ def accuracy_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def score_contexts(
-    stream: DataFrame, model, sink_path: str, checkpoint: str, trigger: dict | None = None
+    stream: DataFrame, model: LinearForecaster, sink_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Decode and score context files as they arrive; one output row per distinct file_id, late files included."""
     decoded = npy.decode_context_files(stream.dropDuplicates(["file_id"]))
-    scored = model.transform(decoded, "x", "predicted_cgm").select("file_id", "path", "predicted_cgm", "error")
+    scored = decoded.select("file_id", "path", model.forecast("x").alias("predicted_cgm"), "error")
     return _start(scored.writeStream.format("parquet").option("path", sink_path), checkpoint, trigger)
 
 
@@ -173,27 +225,8 @@ def complete_windows(
     arriving after the watermark has closed their day are dropped; the default
     leaves time for uploads that are forty days late.
     """
-    size = context_steps + horizon
     parsed = stream.withColumn("ts", parse_device_time("device_dt_tm"))
     clean = cleaning.clean_parsed(parsed).withColumn("_event", event_time("ts")).withWatermark("_event", watermark)
-    reading = F.struct("ts", "record_id", "upload_ts", *CHANNELS)
-    days = clean.groupBy("subject_id", "day", F.window("_event", "1 day").alias("w")).agg(
-        F.array_sort(F.collect_list(reading)).alias("rows")
-    )
-    n_full = F.floor(F.size("rows") / size).cast("int")
-    per_window = days.select(
-        "subject_id",
-        "day",
-        "rows",
-        F.explode(F.filter(F.sequence(F.lit(0), n_full), lambda k: k < n_full)).alias("window_idx"),
-    )
-    chunk = F.slice("rows", F.col("window_idx") * size + 1, size)
-    out = per_window.select("subject_id", "day", F.col("window_idx").cast("long"), chunk.alias("c")).filter(
-        F.forall("c", lambda r: r["cgm"].isNotNull())
-    ).select(
-        "subject_id", "day", "window_idx",
-        F.col("c")[0]["ts"].alias("start_ts"),
-        F.transform(F.slice("c", 1, context_steps), lambda r: F.array(*[r[ch] for ch in CHANNELS])).alias("x"),
-        F.transform(F.slice("c", context_steps + 1, horizon), lambda r: r["cgm"]).alias("y"),
-    )
+    days = windows.windows_by_day(clean, context_steps, horizon, F.window("_event", "1 day"))
+    out = days.select("subject_id", "day", F.inline("windows"))
     return _start(out.writeStream.outputMode("append").format("parquet").option("path", sink_path), checkpoint, trigger)

@@ -23,6 +23,12 @@ def test_text_export_with_foreign_header_and_many_columns(spark, tmp_path):
         read_device_log_text(spark, str(tmp_path))
 
 
+def test_only_the_first_line_is_a_header(spark, tmp_path):
+    (tmp_path / "log.txt").write_text("pt_id|device_dt_tm|note\n1|3/7/2021 2:21:18 AM|device_dt_tm\npt_id|device_dt_tm|note\n")
+    rows = read_device_log_text(spark, str(tmp_path)).collect()
+    assert sorted((r.pt_id is None, r.device_dt_tm) for r in rows) == [(False, "3/7/2021 2:21:18 AM"), (True, "device_dt_tm")]
+
+
 def test_times_ignore_zone_and_reject_line_breaks(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from glucospark.operators.features import FeaturePipeline
 from glucospark.operators.glucose import glucose_episodes
-from glucospark.operators.linear import PENALTY, LinearForecaster, fit_linear
+from glucospark.operators.absolute_error import fit_absolute_error
+from glucospark.operators.linear import PENALTY, LinearForecaster, WindowSums, fit_linear
+from glucospark.operators.stages import forecast_pipeline
 from glucospark.plans import forecasting
 from glucospark.session import new_table_path
 
@@ -25,8 +28,7 @@ def made_windows(spark):
 
 def test_weights_are_the_penalised_least_squares(spark, made_windows):
     x, y, windows = made_windows
-    features = FeaturePipeline("base").fit(windows)
-    model = fit_linear(windows.repartition(5), features, STEPS)
+    model = fit_linear(WindowSums.over(windows.repartition(5), STEPS), "base")
     inputs = ((x - x.mean((0, 1))) / x.std((0, 1))).reshape(len(x), -1)
     targets = (y - y.mean()) / y.std()
     # The same minimum as ordinary least squares with a row for each penalised weight.
@@ -42,6 +44,70 @@ def test_weights_are_the_penalised_least_squares(spark, made_windows):
     np.testing.assert_allclose(np.sort(forecasts, 0), np.sort((expected[0] + inputs @ expected[1:]) * y.std() + y.mean(), 0), atol=1e-6)
 
 
+@pytest.mark.parametrize("variant", ["base", "iob", "pca", "rope_iob_pca"])
+def test_sums_give_the_features_fitted_on_the_windows(spark, made_windows, variant):
+    windows = made_windows[2]
+    derived, fitted = WindowSums.over(windows, STEPS).features(variant), FeaturePipeline(variant).fit(windows)
+    for name in ("mean", "scale", "n"):
+        np.testing.assert_allclose(getattr(derived.channel_scaler, name), getattr(fitted.channel_scaler, name), rtol=1e-9)
+        np.testing.assert_allclose(getattr(derived.target_scaler, name), getattr(fitted.target_scaler, name), rtol=1e-9)
+    if fitted.pca:
+        np.testing.assert_allclose(derived.pca.components, fitted.pca.components, atol=1e-6)
+        np.testing.assert_allclose(derived.pca.explained_variance, fitted.pca.explained_variance, rtol=1e-6)
+
+
+@pytest.mark.parametrize("variant", ["base", "rope_iob_pca"])
+def test_saved_pipeline_forecasts_in_another_session(spark, made_windows, variant):
+    model = fit_linear(WindowSums.over(made_windows[2], STEPS), variant)
+    path = new_table_path(spark, "pipeline")
+    forecast_pipeline(model).save(path)
+    scored = PipelineModel.load(path).transform(made_windows[2]).select("predicted_cgm", model.forecast("x").alias("p")).collect()
+    np.testing.assert_allclose([r.predicted_cgm for r in scored], [r.p for r in scored], rtol=1e-9)
+
+
+def test_absolute_error_fit_cannot_be_improved(spark, made_windows):
+    x, y, windows = made_windows
+    fit = fit_absolute_error(windows.repartition(3), fit_linear(WindowSums.over(windows, STEPS), "base"))
+    inputs = ((x - x.mean((0, 1))) / x.std((0, 1))).reshape(len(x), -1)
+    targets = (y - y.mean()) / y.std()
+
+    def objective(h, intercept, weights):
+        return np.abs(targets[:, h] - intercept - inputs @ weights).mean() + PENALTY * weights @ weights
+
+    random = np.random.default_rng(5)
+    for h in (0, 11):
+        intercept, weights = fit.forecaster.intercept[h], fit.forecaster.weights[h]
+        assert objective(h, intercept, weights) == pytest.approx(fit.objective[h])
+        # The objective is convex: where no small change helps, nothing does.
+        for size in (0.1, 0.01, 0.001):
+            for _ in range(300):
+                change = random.normal(0, size, len(weights) + 1) * (random.random(len(weights) + 1) < 0.2)
+                assert objective(h, intercept + change[0], weights + change[1:]) > fit.objective[h] * 0.999
+    history = np.array(fit.history)
+    assert (np.diff(history, axis=0) <= 0).all() and (history[-1] == fit.objective).all()
+
+
+def test_absolute_error_of_constant_contexts_is_that_of_the_median(spark):
+    y = [[float(v)] * 12 for v in (1, 2, 3, 50, 1000)]
+    windows = spark.createDataFrame([([[5.0, 0.0, 0.0, 0.0]] * STEPS, v) for v in y], "x array<array<double>>, y array<double>")
+    model = fit_absolute_error(windows, fit_linear(WindowSums.over(windows, STEPS), "base")).forecaster
+    forecast = np.array(windows.select(model.forecast("x").alias("p")).first().p)
+    assert np.abs(np.array(y)[:, :1] - forecast).mean() == pytest.approx(np.abs(np.array(y)[:, 0] - 3).mean(), rel=1e-3)
+
+
+def test_released_forecasts_have_the_errors_of_the_comparison(spark, sf001):
+    released = forecasting.release_best_forecaster(spark, sf001)
+    compared = forecasting.compare_linear_forecasters(spark, sf001).where("context_steps = 60")
+    row = released.groupBy("variant").agg(F.avg(F.aggregate(F.zip_with("y", "predicted_cgm", lambda a, b: F.abs(a - b)), F.lit(0.0), lambda a, b: a + b) / 12).alias("mae")).first()
+    assert row.mae == pytest.approx(compared.where(F.col("variant") == row.variant).first().mae)
+
+
+def test_absolute_error_job(spark, sf001):
+    rows = forecasting.fit_absolute_error_forecaster(spark, sf001).orderBy("horizon").collect()
+    assert [r.horizon for r in rows] == list(range(1, 13))
+    assert all(r.train_loss <= r.objective == r.history[-1] for r in rows) and all(r.val_loss > 0 for r in rows)
+
+
 def test_comparison_names_the_best_features_of_each_length(spark, sf001):
     rows = forecasting.compare_linear_forecasters(spark, sf001).collect()
     assert {r.context_steps for r in rows if r.best_mae} == {r.context_steps for r in rows} != set()

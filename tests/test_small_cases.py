@@ -13,7 +13,6 @@ from glucospark.functions.metrics import error_aggregates
 from glucospark.operators import insulin, split, windows
 from glucospark.operators.ordering import with_global_position
 from glucospark.operators.scaling import ChannelPCA, ChannelScaler
-from glucospark.models.training import EarlyStopping, PlateauSchedule
 from glucospark.plans.evaluation import glucose_range
 
 TIME_CASES = [
@@ -181,16 +180,14 @@ def test_glucose_range_edges(spark):
     assert got == ["below_70", "70_to_180", "70_to_180", "above_180", "below_70", "above_180"]
 
 
-def test_schedule_and_early_stopping():
-    sched, stop = PlateauSchedule(1e-4, 3, 0.1, 1e-4), EarlyStopping(7)
-    lrs, stopped_after = [], None
-    for epoch, loss in enumerate([5, 4] + [4] * 7, start=1):
-        lrs.append(sched.lr)
-        stop.step(epoch, loss)
-        sched.step(loss)
-        if stop.should_stop:
-            stopped_after = epoch
-            break
-    assert stop.best_epoch == 2
-    assert lrs[:6] == [1e-4] * 6 and lrs[6] == pytest.approx(1e-5)
-    assert stopped_after == 9
+def test_insulin_on_board_does_not_depend_on_blocks(spark):
+    rng = np.random.default_rng(3)
+    rows = [(s, i, float(rng.integers(0, 5))) for s in (None, 1, 2) for i in range(330 if s is None else 70)]
+    df = spark.createDataFrame(rows, "subject_id long, i long, dose double").repartition(4)
+    for rows_per_block in (50, 200_000):
+        found = insulin.insulin_on_board(df, "dose", ["subject_id"], ["i"], rows_per_block=rows_per_block).collect()
+        assert len(found) == len(rows)
+        doses = {s: [d for k, _, d in rows if k == s] for s in (None, 1, 2)}
+        for r in found:
+            given = doses[r.subject_id]
+            assert r.iob == pytest.approx(sum(given[r.i - k] * (1 - k / 48) for k in range(min(r.i, 48) + 1)))

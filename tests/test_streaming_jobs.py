@@ -2,6 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
+
+from glucospark.operators.linear import WindowSums, fit_linear
+from glucospark.operators.versions import VersionedTable, latest_per_key
+from glucospark.plans.forecasting import NEXT_HOUR, latest_contexts
+from glucospark.operators.cleaning import clean_readings
 from glucospark.streaming import jobs
 
 
@@ -19,3 +25,34 @@ def test_late_forecast_counts_and_copies_do_not(spark, tmp_path):
         jobs.forecast_accuracy(stream, measured, sums, checkpoint).awaitTermination()
     result = jobs.accuracy_from_partials(spark.read.parquet(sums)).first()
     assert (result.pairs, result.mae) == (24, 10.0)
+
+
+LOG = (
+    "record_id long, pt_id long, device_dt_tm string, cgm_val double, basal_deliv_prev double, meal_bolus double, "
+    "bolus_deliv_prev double, upload_ts timestamp_ntz"
+)
+
+
+def test_forecasts_follow_the_latest_readings(spark, tmp_path):
+    """Late readings, repeated rows, a patient who pauses for weeks, and a restart after each batch."""
+    rng = np.random.default_rng(6)
+    start = dt.datetime(2021, 5, 1)
+    text = lambda t: f"{t.month}/{t.day}/{t.year} {t.hour % 12 or 12}:{t:%M:%S %p}"
+    made = [(i, 1 + i % 3, text(start + dt.timedelta(minutes=5 * i)), float(rng.integers(50, 300)), 0.1, None, None, start) for i in range(100)]
+    later = (500, 2, text(start + dt.timedelta(days=40)), 99.0, 0.0, 1.0, None, start)
+    no_glucose, no_patient = (501, 1, text(start), None, 0.0, None, None, start), (502, None, text(start), 5.0, 0.0, None, None, start)
+    batches = [made[20:70] + [no_glucose], made[:10] + made[70:] + made[95:], [later, no_patient], made[10:20]]
+    x = rng.normal(120, 30, (40, 6, 4))
+    windows = spark.createDataFrame([(a.tolist(), b.tolist()) for a, b in zip(x, rng.normal(120, 30, (40, 12)))], "x array<array<double>>, y array<double>")
+    model = fit_linear(WindowSums.over(windows, 6), "base")
+    folder, checkpoint = str(tmp_path / "in"), str(tmp_path / "checkpoint")
+    table = VersionedTable(spark, str(tmp_path / "forecasts"))
+    for batch in batches:
+        spark.createDataFrame(batch, LOG).write.mode("append").parquet(folder)
+        jobs.next_hour_forecasts(spark.readStream.schema(LOG).parquet(folder), model, table, checkpoint).awaitTermination()
+        got = {r.subject_id: r for r in latest_per_key(table.read(NEXT_HOUR), ["subject_id"], ["version"]).collect()}
+        contexts = latest_contexts(clean_readings(spark.read.parquet(folder)), 6)
+        want = contexts.select("subject_id", "issued_ts", model.forecast("x").alias("p")).collect()
+        assert {r.subject_id: r.issued_ts for r in want} == {k: r.issued_ts for k, r in got.items()}
+        for r in want:
+            np.testing.assert_allclose(got[r.subject_id].predicted_cgm, r.p)
