@@ -52,6 +52,20 @@ class VersionedTable:
         if version not in self.versions():
             self.add(version, self.write(rows))
 
+    def append_each(self, rows: DataFrame) -> list[str]:
+        """Add a version for each value of the version column in ``rows``, written by one job.
+
+        Values that have a version already are left out; returns those that are new.
+        """
+        hidden = f"{self.path}/_new-{uuid.uuid4().hex}"
+        missing = rows.where(~F.col(self.column).isin(self.versions()))
+        missing.write.format(self.format).partitionBy(self.column).save(hidden)
+        folders = [entry.getPath().getName() for entry in self._files.listStatus(self._hadoop.Path(hidden))]
+        new = sorted(name.partition("=")[2] for name in folders if name.startswith(f"{self.column}="))
+        for version in new:
+            self.add(version, f"{hidden}/{self.column}={version}")
+        return new
+
     def read(self, columns: str) -> DataFrame:
         """All rows of all versions, with the version's name as a column; ``columns`` are those of the rows and their types."""
         whole = f"{columns}, {self.column} string"

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glucospark.functions.metrics import error_aggregates
 from glucospark.operators import evaluation
 from glucospark.operators.glucose import HIGH_GLUCOSE, LOW_GLUCOSE
+from glucospark.operators.resampling import resampled_means
 from glucospark.plans.readings import DEDUPE_DEVICE_RECORDS_SQL, VALID_TS_SQL
+from glucospark.session import materialize
 from glucospark.sources import tables
 
 _FORECAST_PAIRS_WIDE_SQL = f"""
@@ -92,6 +95,12 @@ def _pairs(spark: SparkSession, data_dir: str, keep: list[str] | None = None) ->
     )
 
 
+ERROR_INTERVALS = (
+    "variant string, context_steps int, patients bigint, pairs bigint, mae double, "
+    "mae_low double, mae_high double, gap_low double, gap_high double"
+)
+
+
 def forecast_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored forecast value beside the glucose measured at its target time."""
     return _pairs(spark, data_dir).select(
@@ -175,3 +184,23 @@ def approx_forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataF
         F.count(F.lit(1)).alias("pairs"), F.percentile_approx("e", [0.5, 0.9], 10000).alias("q")
     )
     return agg.select("variant", "horizon", "pairs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def forecast_error_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of each deployed variant with an interval over patients, and its gap to the best variant."""
+    error = F.abs(F.col("actual") - F.col("predicted"))
+    pairs = _pairs(spark, data_dir).select("pt_id", "variant", "context_steps", error.alias("error"))
+    pairs = materialize(pairs.where(~F.isnan("error") & (F.col("error") < float("inf"))), "forecast-errors")
+    groups = ["context_steps", "variant"]
+    exact = {
+        (r.context_steps, r.variant): r
+        for r in pairs.groupBy(*groups).agg(F.count_distinct("pt_id").alias("patients"), F.count("*").alias("pairs"), F.avg("error").alias("mae")).collect()
+    }
+    found, means = resampled_means(pairs, F.col("error"), groups)
+    rows = []
+    for group, mean in zip(found, means):
+        best = min((g for g in found if g[0] == group[0]), key=lambda g: (exact[g].mae, g[1]))
+        gap = mean - means[found.index(best)]
+        bounds = [float(b) for values in (mean, gap) for b in np.nanpercentile(values, [2.5, 97.5])]
+        rows.append((group[1], group[0], exact[group].patients, exact[group].pairs, exact[group].mae, *bounds))
+    return spark.createDataFrame(rows, ERROR_INTERVALS)

@@ -9,6 +9,7 @@ nothing.
 * ``incremental_window_refresh`` keeps the 60-step windows: a version lists the
   patient-days that its batch touched, each with all its windows, and replaces these
   days in earlier versions.
+* ``site_glucose_profile`` keeps summaries of each site's days, which are merged on reading.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucospark.operators import cleaning, windows
+from glucospark.operators import cleaning, site_profiles, windows
 from glucospark.operators.versions import VersionedTable, apply_batches, column_types, latest_per_key
 from glucospark.plans.readings import DEDUPE_DEVICE_RECORDS_SQL
 from glucospark.plans.windowing import SEQUENCES_60_SQL
@@ -91,3 +92,19 @@ def current_windows(table: VersionedTable) -> DataFrame:
     """The windows of each patient-day's latest version."""
     days = latest_per_key(table.read(windows.DAY_WINDOWS), ["subject_id", "day"], ["version"])
     return days.select("subject_id", "day", F.inline("windows"))
+
+
+def update_summaries(table: VersionedTable, log: DataFrame) -> list[str]:
+    """Add the summaries of all upload days that the table lacks; returns these days."""
+    missing = log.withColumn("batch", upload_day()).where(~F.col("batch").isin(table.versions()))
+    readings = cleaning.with_device_time(missing).where("ts IS NOT NULL").select(
+        "batch", "site_id", F.to_date("ts").alias("day"), F.col("pt_id").alias("subject_id"), F.col("cgm_val").alias("cgm")
+    )
+    return table.append_each(site_profiles.daily_summaries(readings))
+
+
+def site_glucose_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-week glucose profile of every site for each day, from the summaries of all upload days."""
+    table = VersionedTable(spark, new_table_path(spark, "site-summaries"), column="batch")
+    update_summaries(table, tables.device_log(spark, data_dir))
+    return site_profiles.site_profiles(table.read(site_profiles.SUMMARY))
