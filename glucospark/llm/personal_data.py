@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -30,11 +30,13 @@ from glucospark.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: An address is what stands before an ``@`` in these characters, and a domain after it.
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
 #: A text without this character has no match of the kind, so the search is left out.
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
@@ -55,24 +57,39 @@ def luhn(digits: str) -> bool:
 def valid(kind: str, found: str) -> bool:
     digits = re.sub("[^0-9]", "", found)
     if kind == "ip":
-        return all(int(part) <= 255 for part in re.findall("[0-9]+", found)[:4])
+        parts = [part.lstrip("0") for part in re.findall("[0-9]+", found)[:4]]
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
     return kind == "email" or 9 <= len(digits) <= 15
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Where e-mail addresses begin and end, found from each ``@`` so that long runs of letters cost no more than others."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = end + len(text[end:at].rstrip(MAILBOX))
+        if start < at and (domain := DOMAIN.match(text, at + 1)):
+            yield start, domain.end()
+            end = domain.end()
+        else:
+            end = at + 1
+        at = text.find("@", end)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Valid matches of the patterns, by kind and start; ends are exclusive."""
-    return [
+    found = [("email", *span) for span in addresses(text)]
+    return found + [
         (kind, m.start(), m.end())
-        for kind in KINDS
+        for kind, pattern in PATTERNS.items()
         if NEEDS[kind] in text
-        for m in PATTERNS[kind].finditer(text)
+        for m in pattern.finditer(text)
         if valid(kind, m[0])
     ]
 
 
-@cache
+@lru_cache(maxsize=1 << 16)
 def shape(word: str) -> str:
     """Runs of letters as ``x``, of digits as ``d`` with their rough number, other characters once."""
     word = re.sub(r"[^\W\d_]+", "x", word[:80])
