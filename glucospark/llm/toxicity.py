@@ -55,6 +55,9 @@ LANDMARKS = 240
 #: Distinct words a task remembers; beyond it the table starts anew.
 REMEMBERED = 600_000
 
+#: Characters of a word that are looked at together.
+LONGEST_WORD = 60
+
 SPELLED = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){3,}(?!\S)")
 
 
@@ -157,9 +160,20 @@ def fit_machine(insults: list[str], clean: list[str], clean_weight: np.ndarray,
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words; letters spelled out one by one also form a word together."""
+    """Lower-case words; letters spelled out one by one also form a word together.
+
+    Words beyond ``LONGEST_WORD``, as in scripts without blanks, are cut into parts that
+    overlap by half, so that any insult in them lies whole in one part.
+    """
     text = text.lower()
-    return text.split() + [re.sub(r"[\W_]", "", m[0]) for m in SPELLED.finditer(text)]
+    words = text.split() + [re.sub(r"[\W_]", "", m[0]) for m in SPELLED.finditer(text)]
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [part for word in words for part in ([word] if len(word) <= LONGEST_WORD else overlapping_parts(word))]
+
+
+def overlapping_parts(word: str) -> list[str]:
+    return [word[at : at + LONGEST_WORD] for at in range(0, len(word) - LONGEST_WORD // 2, LONGEST_WORD // 2)]
 
 
 @dataclass
