@@ -12,7 +12,7 @@ separate paragraphs and always stay.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,8 @@ BANDS = 12
 BAND_HASHES = 5
 #: Lines hashed at once, few enough that their shingles stay in the processor's cache.
 BLOCK = 256
+#: Bytes of a line from which on its shingles are held as numbers.
+LONG_LINE = 2000
 #: Lines in a chunk of a large bucket.
 CHUNK = 256
 
@@ -137,6 +139,24 @@ def line_texts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(texts, "line long, words binary")
 
 
+def shingle_sets(lines: list[bytes]) -> tuple[list, Callable]:
+    """The shingles of each line, and a function that counts those two lines share.
+
+    Sets of bytes are fastest for common lines but take over 60 bytes a shingle; if any
+    line is long, sorted numbers hold the same shingles in 8.
+    """
+    if max(map(len, lines)) <= LONG_LINE:
+        return [{line[i : i + SHINGLE] for i in range(len(line) - SHINGLE + 1)} for line in lines], lambda a, b: len(a & b)
+    numbers = []
+    for line in lines:
+        data = np.frombuffer(line, np.uint8)
+        keys = np.zeros(len(data) - SHINGLE + 1, np.uint64)
+        for i in range(SHINGLE):
+            keys = keys << np.uint64(8) | data[i : i + len(keys)]
+        numbers.append(np.unique(keys))
+    return numbers, lambda a, b: len(np.intersect1d(a, b, assume_unique=True))
+
+
 def similar_pairs(lines: list[bytes], starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of one group whose shingle sets have at least the similarity, by exact sets.
 
@@ -146,14 +166,14 @@ def similar_pairs(lines: list[bytes], starts: np.ndarray, ends: np.ndarray) -> t
     a, b = [], []
     for start in np.unique(starts):
         end = int(ends[start])
-        sets = [{line[i : i + SHINGLE] for i in range(len(line) - SHINGLE + 1)} for line in lines[start:end]]
+        sets, in_common = shingle_sets(lines[start:end])
         group = list(range(len(sets)))
         for i, own in enumerate(sets):
             for j in range(i + 1, len(sets)):
                 other = sets[j]
                 if group[i] == group[j] or min(len(own), len(other)) < SIMILARITY * max(len(own), len(other)):
                     continue
-                shared = len(own & other)
+                shared = in_common(own, other)
                 if shared >= SIMILARITY * (len(own) + len(other) - shared):
                     a.append(start + i)
                     b.append(start + j)
