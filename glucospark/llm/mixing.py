@@ -63,7 +63,7 @@ def cycle(shares: dict[str, int]) -> list[tuple[str, int, int]]:
 def mixing_turns(docs: DataFrame, weights: dict[str, float] | None = None, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """``docs`` with ``mix_turn`` and ``mix_place`` (within the block) added; their order is the mixture.
 
-    Every row gets a place, repeated rows one each. Rows without a source form a source
+    Every row gets a place; rows that share an id share one, and so follow each other. Rows without a source form a source
     of their own, named by the empty string. A source missing from ``weights`` follows
     with the smallest weight given. When a source has run out, its turns stay empty and
     the others keep their weights to each other. Blocks take a source's documents in the

@@ -1,8 +1,8 @@
 """Best-fit packing of documents into training sequences, with conflicts.
 
-A sequence (bin) holds ``capacity`` words. Two pieces that come from one source,
-or from near copies of one text, do not share a bin, so that a sequence is varied and
-never shows a text twice. Open bins are kept by their remaining room, each with a
+A sequence (bin) holds ``capacity`` words. Pieces of near copies of one text never
+share a bin, and those of one source only where sources are few, so that a sequence is
+varied and never shows a text twice. Open bins are kept by their remaining room, each with a
 bitmap of its sources and one of its groups of copies. A piece goes to the tightest
 bin it fits: the search starts at the smallest sufficient room and moves on to the
 next larger one until a bin without a conflict is found; failing that, a new bin is
@@ -18,22 +18,27 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucospark.llm.line_dedup import minhash_bands
 from glucospark.llm.linking import smallest_linked
 from glucospark.llm.tables import read_table, stored_order, utf8
+from glucospark.operators.ordering import with_global_position
 from glucospark.session import materialize, ship_package
 
 CAPACITY = 2048
 #: Documents that are packed together; also bounds the open bins.
 LOT = 4096
+#: Rows that one task puts in order.
+ROWS_PER_RANGE = 200_000
+#: Pieces that a bin has room for as far as sources go, so that few sources still fill it.
+PARTS = 20
 #: Near copies share most of their runs of so many words.
 SHINGLE_WORDS = 5
 #: Texts hashed at once.
@@ -114,14 +119,15 @@ def copy_groups(keys: list[list[int]]) -> list[int]:
     return smallest_linked(len(keys), *np.array(links, int).reshape(-1, 2).T).tolist()
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, lot: int = LOT, order: list[Column] | None = None) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = CAPACITY, lot: int = LOT, order: list[Column] | None = None, parts: int = 1) -> DataFrame:
     """One row for each piece: ``doc_id, piece, bin_id, first_word, n_words``.
 
     Bins are numbered lot by lot in the given order of the rows; without one, in the
     order in which the partitions of ``docs`` hold them. Copies are texts that share most
-    runs of words in any letter case. A text without words gets one piece of no words in
-    a bin of its own; a null text counts as an empty one. Rows without a source conflict
-    with no other by source; repeated rows are copies.
+    runs of words in any letter case. A source appears in a bin once, or as often as it
+    takes for ``parts`` pieces where a lot has fewer sources. A text without words is in no
+    bin (null); a null text counts as an empty one. Rows without a source conflict with no
+    other by source; repeated rows are copies.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -136,43 +142,37 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, lot: int = LOT, order: list[
         ).select(*places, "doc_id", "source", "m.*"),
         "packing-measures",
     )
-    lots = max(1, -(-measured.count() // lot))
-    ordered = measured.repartitionByRange(min(partitions, lots), *places).sortWithinPartitions(*places)
+    numbered = with_global_position(measured, [F.col(name) for name in places], "place", rows_per_range=ROWS_PER_RANGE)
+    lots = numbered.withColumn("lot", F.floor((F.col("place") - 1) / lot))
+    ordered = lots.repartition(partitions, "lot").sortWithinPartitions("lot", "place")
+
+    def placed(number: int, rows: list[tuple]) -> pa.RecordBatch:
+        groups = copy_groups([keys for *_, keys in rows])
+        copies = {g: i for i, g in enumerate(g for g, n in Counter(groups).items() if n > 1)}
+        times = -(-parts // max(1, len({source for _, source, *_ in rows})))
+        sources: dict[tuple[str, int], int] = {}
+        pieces, out = [], []
+        for i, ((doc_id, source, words, _), group) in enumerate(zip(rows, groups)):
+            share = -1 if source is None else sources.setdefault((source, i % times), len(sources))
+            for piece, first in enumerate(range(0, max(words, 1), capacity)):
+                size = min(capacity, words - first)
+                out.append((doc_id, piece, first, size))
+                if size:
+                    pieces.append((size, share, copies.get(group, -1)))
+        found = iter(best_fit(pieces, capacity))
+        bins = [(number << 36) + next(found) if size else None for *_, size in out]
+        doc_id, piece, first, size = zip(*out)
+        columns = [pa.array(doc_id, pa.int64()), pa.array(piece, pa.int32()), pa.array(bins, pa.int64()), pa.array(first, pa.int64()), pa.array(size, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "bin_id", "first_word", "n_words"])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_bin = TaskContext.get().partitionId() << 36
-        rows: list[tuple] = []
-
-        def placed() -> pa.RecordBatch:
-            nonlocal next_bin
-            sources: dict[str, int] = {}
-            groups = copy_groups([keys for _, _, _, keys in rows])
-            copies = {g: i for i, g in enumerate(g for g, n in Counter(groups).items() if n > 1)}
-            pieces, out = [], []
-            for (doc_id, source, words, _), group in zip(rows, groups):
-                for piece, first in enumerate(range(0, max(words, 1), capacity)):
-                    size = min(capacity, words - first)
-                    pieces.append((size, -1 if source is None else sources.setdefault(source, len(sources)), copies.get(group, -1)))
-                    out.append((doc_id, piece, first, size))
-            found = best_fit([p if p[0] else (capacity, -1, -1) for p in pieces], capacity)
-            doc_id, piece, first, size = zip(*out)
-            bins = [next_bin + b for b in found]
-            next_bin += max(found) + 1
-            columns = [pa.array(doc_id, pa.int64()), pa.array(piece, pa.int32()), pa.array(bins, pa.int64()), pa.array(first, pa.int64()), pa.array(size, pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "bin_id", "first_word", "n_words"])
-
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                rows.append(row)
-                if len(rows) == lot:
-                    yield placed()
-                    rows.clear()
-        if rows:
-            yield placed()
-
-    return ordered.select("doc_id", "source", "n_words", "copy_keys").mapInArrow(packed, PLACED)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for number, members in groupby(rows, key=lambda row: row[0]):
+            yield placed(number, [row[1:] for row in members])
+
+    return ordered.select("lot", "doc_id", "source", "n_words", "copy_keys").mapInArrow(packed, PLACED)
 
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of ``CAPACITY`` words."""
-    return pack(read_table(spark, tables_dir, "documents"), order=stored_order())
+    return pack(read_table(spark, tables_dir, "documents"), order=stored_order(), parts=PARTS)

@@ -113,6 +113,23 @@ def test_packing_respects_room_and_conflicts(spark):
         assert group.n_words.sum() <= 300 and len(own) == len(set(own)) and not {502, 503} <= set(group.doc_id)
 
 
+def test_sequences_are_full_with_few_sources_and_the_same_each_time(spark):
+    rng = random.Random(12)
+    for sources in ("a", "abc", "abcdefghijklmnopqrst"):
+        rows = [(i, rng.choice(sources), " ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.randint(50, 900)))) for i in range(1200)]
+        docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(7)
+        placed = packing.pack(docs, parts=packing.PARTS)
+        bins = placed.groupBy("bin_id").sum("n_words").toPandas()["sum(n_words)"]
+        assert bins.sum() / len(bins) > 0.95 * packing.CAPACITY
+        assert sorted(placed.collect()) == sorted(placed.collect())
+
+
+def test_repeated_rows_share_a_place_in_the_mixture(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, "a")], "doc_id long, source string")
+    turns = [(r.doc_id, r.mix_turn, r.mix_place) for r in mixing.mixing_turns(docs).collect()]
+    assert len(turns) == 4 and len(set(turns)) == 2
+
+
 def test_sequences_follow_the_order_of_the_files(spark, tmp_path):
     # Later files are larger, so Spark reads them first.
     docs = spark.range(12000).selectExpr("id AS doc_id", "'s' || id AS source", "repeat('w' || sha2(string(id), 256) || ' ', int(1 + id / 1000)) AS text")
