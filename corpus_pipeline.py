@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The place of every piece of text in the training sequences."""
-    return packing.pack(docs, order=stored_order())
+    return packing.pack(docs, order=stored_order(), parts=packing.PARTS)
 
 
 STAGES = [
