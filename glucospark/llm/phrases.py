@@ -36,8 +36,8 @@ REPORTED = 2000
 #: A phrase inside a longer one that makes up at least this share (in percent) of its occurrences isn't reported.
 COVERED_PERCENT = 50
 #: Words of a block, and bytes of a text that are split into words at once.
-BLOCK_WORDS = 50_000
-SLICE_BYTES = 1 << 20
+BLOCK_WORDS = 25_000
+SLICE_BYTES = 1 << 17
 #: Bits of the bitmap of frequent phrases (16 MB).
 FILTER_BITS = 27
 
@@ -89,6 +89,7 @@ class WordBlock:
         self.size += len(words)
 
     def row(self, lang: str) -> pa.RecordBatch:
+        self.numbers.default_factory = None  # it refers to the table, which would keep both in memory
         return block_row(lang, list(self.numbers)[1:], np.concatenate(self.places))
 
 
@@ -170,7 +171,7 @@ def stored(relation: DataFrame, name: str) -> DataFrame:
     """The relation written to the shared folder, in row groups of a few blocks."""
     path = new_table_path(relation.sparkSession, name)
     with small_batches(relation.sparkSession):
-        relation.write.option("parquet.block.size", str(16 << 20)).parquet(path)
+        relation.write.option("parquet.block.size", str(2 << 20)).parquet(path)
     return relation.sparkSession.read.schema(relation.schema).parquet(path)
 
 
