@@ -2,7 +2,7 @@
 
 The package turns raw device exports into fixed-length (context, horizon)
 windows, splits them in time order, derives insulin-on-board, scaled and
-principal-component features, trains and scores Transformer forecasters on
+principal-component features, fits and scores linear forecasters on
 executors, and reports forecast error. Everything is expressed with the
 DataFrame, SQL and Structured Streaming APIs so that it runs unchanged from a
 laptop to a large cluster.
@@ -12,7 +12,6 @@ Sub-packages:
 * ``sources``   - readers and writers (Parquet tables, pipe-delimited text, ``.npy`` files)
 * ``functions`` - column expressions (device-time parsing, window arrays, error metrics)
 * ``operators`` - DataFrame -> DataFrame building blocks and fitted transforms
-* ``models``    - the Transformer forecaster, its training and batch scoring
 * ``plans``     - whole jobs over a folder of tables, one function per job
 * ``streaming`` - Structured Streaming versions of the ingest and scoring jobs
 """
