@@ -86,7 +86,7 @@ def latest_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str]) ->
     return best.select(*key_cols, *[F.col(f"_r.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
-def apply_batches(table: VersionedTable, batches: Iterable[str], rows_of: Callable[[str], DataFrame], at_once: int = 4) -> int:
+def apply_batches(table: VersionedTable, batches: Iterable[str], rows_of: Callable[[str], DataFrame], at_once: int = 8) -> int:
     """Add a version for each batch the table lacks, in order; returns how many were added.
 
     ``rows_of`` gives a batch's version from the batches up to it, never from the table,
