@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -53,6 +54,13 @@ class PrincipalChannels(FittedStage):
         return ChannelPCAModel.from_json(fitted).transform_col(column)
 
 
+class FlatVector(FittedStage):
+    """All values of a matrix, row after row, as the vector that Spark's own models read."""
+
+    def computed(self, column: Column, fitted: str) -> Column:
+        return array_to_vector(F.flatten(column))
+
+
 class WeightedForecast(FittedStage):
     """Scaled forecasts: for each horizon an intercept plus the weighted features."""
 
