@@ -8,8 +8,11 @@ phrases of a block, how often each occurs, and the number of the phrase at each
 with 0 wherever the next occurrence isn't adjacent. A task joins a block by comparing
 neighbours, and counts leave it once for each distinct phrase.
 
-Which phrases are frequent is told to the tasks by a bitmap of fixed size. Rare phrases
-that share a frequent one's bit stay a while longer; counts and thresholds are exact.
+Most groups of a join are rare. They are first counted by their hash values, which is far
+cheaper than by text, and only groups whose hash is frequent enter the next relation, where
+their texts are counted. Which ones are frequent is told to the tasks by a bitmap of fixed
+size. Rare phrases that share a frequent one's bit stay a while longer; counts and
+thresholds are exact.
 
 Null texts are empty, and a null language is ``und``. Repeated rows count each, and an
 empty table has no phrases.
@@ -110,47 +113,73 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(blocks, RELATION)
 
 
-def frequent_bitmap(frequent: DataFrame) -> np.ndarray:
-    """One bit for each hash value of a frequent phrase; its size doesn't depend on their number."""
-    slot = F.xxhash64("phrase").bitwiseAND((1 << FILTER_BITS) - 1)
-    bits = frequent.select(F.shiftright(slot, 6).cast("int").alias("at"), F.expr("shiftleft(1L, cast(xxhash64(phrase) & 63 AS int))").alias("bit"))
+def bitmap(hashes: DataFrame) -> np.ndarray:
+    """One bit for each ``hash``; the size doesn't depend on their number."""
+    slot = F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1)
+    bits = hashes.select(F.shiftright(slot, 6).cast("int").alias("at"), F.expr("shiftleft(1L, cast(hash & 63 AS int))").alias("bit"))
     found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return bitmap
+    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out
 
 
-def merge_join(phrases: list[bytes], places: np.ndarray, frequent: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """Phrases one word longer, and their places, from two frequent phrases on adjacent places.
+def among(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each hash has its bit set."""
+    return bits[(hashes & ((1 << FILTER_BITS) - 1)) >> 6] >> (hashes & 63) & 1 == 1
 
-    ``frequent`` tells for each phrase whether it is; two phrases of several words
-    that begin on adjacent places share all but the first word of one and the last of the other.
+
+def merge_join(places: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of frequent phrases on adjacent places, as indices of both, and the number of the pair at each place.
+
+    ``frequent`` tells for each phrase whether it is. Two phrases of several words that
+    begin on adjacent places share all but the first word of one and the last of the other.
     """
-    alive = np.append(False, frequent)[places]
+    alive, size = np.append(False, frequent)[places], len(frequent) + 1
     both = np.flatnonzero(alive[:-1] & alive[1:])
-    pairs, numbers = np.unique(places[both] * np.int64(len(phrases) + 1) + places[both + 1], return_inverse=True)
-    first, second = np.divmod(pairs, len(phrases) + 1)
-    longer = [phrases[a - 1] + b" " + phrases[b - 1].rpartition(b" ")[2] for a, b in zip(first.tolist(), second.tolist())]
+    pairs, numbers = np.unique(places[both] * np.int64(size) + places[both + 1], return_inverse=True)
     joined = np.zeros(len(places), np.int32)
     joined[both] = numbers + 1
-    return longer, joined
+    first, second = np.divmod(pairs, size)
+    return first - 1, second - 1, joined
 
 
-def extended(relation: DataFrame, frequent: np.ndarray, last: bool) -> DataFrame:
-    """The relation of phrases one word longer; the ``last`` one needs no places."""
+def joined_blocks(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple]:
+    """``lang, phrases, first, second, hashes, places`` of the merge-join of each block; ``hashes`` tell pairs apart."""
+    from xxhash import xxh64_intdigest as digest
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh64_intdigest as digest
+    for batch in batches:
+        for lang, phrases, places in zip(*batch.columns):
+            lang, phrases = lang.as_py(), phrases.values.cast(pa.binary()).to_pylist()
+            own = np.fromiter((digest(p, 42) for p in phrases), np.uint64, len(phrases))
+            first, second, places = merge_join(places.values.to_numpy(), among(own.view(np.int64), frequent))
+            hashes = (own[first] * np.uint64(0x9E3779B97F4A7C15) ^ own[second]) + np.uint64(digest(lang))
+            hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            yield lang, phrases, first, second, (hashes ^ hashes >> np.uint64(32)).view(np.int64), places
 
-        for batch in batches:
-            for i in range(batch.num_rows):
-                phrases = batch.column(1)[i].values.cast(pa.binary()).to_pylist()
-                hashes = np.fromiter((digest(p, 42) for p in phrases), np.uint64, len(phrases)).view(np.int64)
-                slots = hashes & ((1 << FILTER_BITS) - 1)
-                found = frequent[slots >> 6] >> (hashes & 63) & 1 == 1
-                longer, places = merge_join(phrases, batch.column(2)[i].values.to_numpy(), found)
-                if longer:
-                    yield block_row(batch.column(0)[i].as_py(), longer, places, not last)
+
+def frequent_groups(relation: DataFrame, frequent: np.ndarray, least: int) -> np.ndarray:
+    """A bitmap of the hashes of all pairs that the join finds ``least`` times or more."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, hashes, places in joined_blocks(batches, frequent):
+            counts = np.bincount(places, minlength=len(hashes) + 1)[1:]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts, pa.int64())], names=["hash", "n"])
+
+    groups = relation.select("lang", "phrases", "places").mapInArrow(count, "hash long, n long")
+    return bitmap(groups.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+
+
+def extended(relation: DataFrame, frequent: np.ndarray, groups: np.ndarray, last: bool) -> DataFrame:
+    """The relation of the phrases one word longer that are in ``groups``; the ``last`` one needs no places."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, phrases, first, second, hashes, places in joined_blocks(batches, frequent):
+            kept = among(hashes, groups)
+            if kept.any():
+                pairs = zip(first[kept].tolist(), second[kept].tolist())
+                longer = [phrases[a] + b" " + phrases[b].rpartition(b" ")[2] for a, b in pairs]
+                numbers = np.append(0, np.where(kept, np.cumsum(kept), 0)).astype(np.int32)
+                yield block_row(lang, longer, numbers[places], not last)
 
     return relation.select("lang", "phrases", "places").mapInArrow(extend, RELATION)
 
@@ -186,7 +215,10 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
         counted = groups.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         found.append(materialize(counted.withColumn("words", F.lit(length)), f"frequent-{length}"))
         if length < longest:
-            relation = stored(extended(relation, frequent_bitmap(found[-1]), length + 1 == longest), f"occurrences-{length + 1}")
+            frequent = bitmap(found[-1].select(F.xxhash64("phrase").alias("hash")))
+            with small_batches(docs.sparkSession):
+                groups = frequent_groups(relation, frequent, least)
+            relation = stored(extended(relation, frequent, groups, length + 1 == longest), f"occurrences-{length + 1}")
     return reduce(DataFrame.union, found), materialize(totals, "words-by-language")
 
 
