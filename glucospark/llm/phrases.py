@@ -41,6 +41,8 @@ COVERED_PERCENT = 50
 #: Words of a block, and bytes of a text that are split into words at once.
 BLOCK_WORDS = 25_000
 SLICE_BYTES = 1 << 17
+#: Pairs that a task counts at once.
+SHARE_PAIRS = 1 << 21
 #: Bits of the bitmap of frequent phrases (16 MB).
 FILTER_BITS = 27
 
@@ -52,7 +54,12 @@ SCORE = """
 PIECE_END = b"."
 #: Upper-case letters to lower case, all ends of a piece to one, tabs to blanks.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
-RELATION = "lang string, phrases array<string>, counts array<long>, places array<int>"
+RELATION = "lang string, phrases array<string>, counts array<int>, places binary"
+
+
+def number_type(phrases: int) -> type:
+    """How the numbers of so many phrases are stored at their places."""
+    return np.uint16 if phrases < 1 << 16 else np.int32
 
 
 def slices(text: bytes) -> Iterator[bytes]:
@@ -71,9 +78,10 @@ def block_row(lang: str, phrases: list[bytes], places: np.ndarray, keep_places:
     """One block; ``phrases`` are numbered from 1, and 0 in ``places`` is a gap."""
     counts = np.bincount(places, minlength=len(phrases) + 1)[1:]
     kept = places[(places != 0) | (np.append(0, places[:-1]) != 0)] if keep_places else places[:0]
-    columns = [pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(kept, pa.int32())]
+    columns = [pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int32())]
     lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-    return pa.RecordBatch.from_arrays([pa.array([lang]), *lists], names=["lang", "phrases", "counts", "places"])
+    kept = pa.array([kept.astype(number_type(len(phrases))).tobytes()], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array([lang]), *lists, kept], names=["lang", "phrases", "counts", "places"])
 
 
 class WordBlock:
@@ -128,58 +136,89 @@ def among(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return bits[(hashes & ((1 << FILTER_BITS) - 1)) >> 6] >> (hashes & 63) & 1 == 1
 
 
-def merge_join(places: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of frequent phrases on adjacent places, as indices of both, and the number of the pair at each place.
+def joined_blocks(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple]:
+    """The merge-join of each block: ``lang, phrases, places, at, hashes``.
 
-    ``frequent`` tells for each phrase whether it is. Two phrases of several words that
-    begin on adjacent places share all but the first word of one and the last of the other.
+    ``at`` lists where a frequent phrase follows another on the next place, and ``hashes``
+    tell these pairs apart. Two phrases of several words that begin on adjacent places share
+    all but the first word of one and the last of the other.
     """
-    alive, size = np.append(False, frequent)[places], len(frequent) + 1
-    both = np.flatnonzero(alive[:-1] & alive[1:])
-    pairs, numbers = np.unique(places[both] * np.int64(size) + places[both + 1], return_inverse=True)
-    joined = np.zeros(len(places), np.int32)
-    joined[both] = numbers + 1
-    first, second = np.divmod(pairs, size)
-    return first - 1, second - 1, joined
-
-
-def joined_blocks(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple]:
-    """``lang, phrases, first, second, hashes, places`` of the merge-join of each block; ``hashes`` tell pairs apart."""
     from xxhash import xxh64_intdigest as digest
 
     for batch in batches:
         for lang, phrases, places in zip(*batch.columns):
             lang, phrases = lang.as_py(), phrases.values.cast(pa.binary()).to_pylist()
+            places = np.frombuffer(places.as_py(), number_type(len(phrases)))
             own = np.fromiter((digest(p, 42) for p in phrases), np.uint64, len(phrases))
-            first, second, places = merge_join(places.values.to_numpy(), among(own.view(np.int64), frequent))
-            hashes = (own[first] * np.uint64(0x9E3779B97F4A7C15) ^ own[second]) + np.uint64(digest(lang))
+            alive = np.append(False, among(own.view(np.int64), frequent))[places]
+            at = np.flatnonzero(alive[:-1] & alive[1:])
+            hashes = (own[places[at] - 1] * np.uint64(0x9E3779B97F4A7C15) ^ own[places[at + 1] - 1]) + np.uint64(digest(lang))
             hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-            yield lang, phrases, first, second, (hashes ^ hashes >> np.uint64(32)).view(np.int64), places
+            yield lang, phrases, places, at, hashes ^ hashes >> np.uint64(32)
 
 
-def frequent_groups(relation: DataFrame, frequent: np.ndarray, least: int) -> np.ndarray:
-    """A bitmap of the hashes of all pairs that the join finds ``least`` times or more."""
+def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and where each begins in the sorted ``keys``, with their end."""
+    keys = np.sort(keys)
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[starts], np.append(starts, len(keys))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, hashes, places in joined_blocks(batches, frequent):
-            counts = np.bincount(places, minlength=len(hashes) + 1)[1:]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts, pa.int64())], names=["hash", "n"])
 
-    groups = relation.select("lang", "phrases", "places").mapInArrow(count, "hash long, n long")
-    return bitmap(groups.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+def frequent_groups(relation: DataFrame, frequent: np.ndarray, least: int) -> np.ndarray:
+    """A bitmap of the hashes of all pairs that the join finds ``least`` times or more.
+
+    Hashes are dealt into shares by their first bits, and a share is counted by one task.
+    The number of shares grows with the relation. A share tells hashes apart by their last 32 bits.
+    """
+    share_bits = (relation.count() * BLOCK_WORDS // SHARE_PAIRS).bit_length() + 1
+
+    def dealt(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        hashes = np.concatenate(hashes)
+        keys, starts = counted(hashes >> np.uint64(64 - share_bits) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF))
+        counts, shares = np.diff(starts).astype(np.uint32), (keys >> np.uint64(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.append(True, shares[1:] != shares[:-1]))
+        ends = [*cuts[1:], len(keys)]
+        lows = keys.astype(np.uint32)
+        columns = [shares[cuts], *([c[i:j].tobytes() for i, j in zip(cuts, ends)] for c in (lows, counts))]
+        return pa.RecordBatch.from_arrays([pa.array(columns[0]), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["share", "hashes", "counts"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for *_, hashes in joined_blocks(batches, frequent):
+            if len(hashes):
+                waiting.append(hashes)
+                size += len(hashes)
+            if size >= SHARE_PAIRS:
+                yield dealt(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield dealt(waiting)
+
+    def count(share: pa.Table) -> pa.Table:
+        hashes, counts = (np.frombuffer(b"".join(share[c].to_pylist()), np.uint32) for c in ("hashes", "counts"))
+        order = np.argsort(hashes)
+        found, starts = counted(hashes)
+        totals = np.add.reduceat(counts[order].astype(np.int64), starts[:-1])
+        return pa.table({"hash": found[totals >= least].astype(np.int64)})
+
+    shares = relation.select("lang", "phrases", "places").mapInArrow(deal, "share long, hashes binary, counts binary")
+    return bitmap(shares.groupBy("share").applyInArrow(count, "hash long"))
 
 
 def extended(relation: DataFrame, frequent: np.ndarray, groups: np.ndarray, last: bool) -> DataFrame:
     """The relation of the phrases one word longer that are in ``groups``; the ``last`` one needs no places."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, phrases, first, second, hashes, places in joined_blocks(batches, frequent):
-            kept = among(hashes, groups)
-            if kept.any():
-                pairs = zip(first[kept].tolist(), second[kept].tolist())
-                longer = [phrases[a] + b" " + phrases[b].rpartition(b" ")[2] for a, b in pairs]
-                numbers = np.append(0, np.where(kept, np.cumsum(kept), 0)).astype(np.int32)
-                yield block_row(lang, longer, numbers[places], not last)
+        for lang, phrases, places, at, hashes in joined_blocks(batches, frequent):
+            at = at[among(hashes.view(np.int64), groups)]
+            if len(at):
+                size = len(phrases) + 1
+                pairs, numbers = np.unique(places[at] * np.int64(size) + places[at + 1], return_inverse=True)
+                first, second = np.divmod(pairs, size)
+                longer = [phrases[a - 1] + b" " + phrases[b - 1].rpartition(b" ")[2] for a, b in zip(first.tolist(), second.tolist())]
+                joined = np.zeros(len(places), np.int32)
+                joined[at] = numbers + 1
+                yield block_row(lang, longer, joined, not last)
 
     return relation.select("lang", "phrases", "places").mapInArrow(extend, RELATION)
 
