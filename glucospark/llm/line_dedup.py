@@ -1,9 +1,10 @@
 """Fuzzy duplicate lines across documents, found by MinHash and kept once.
 
 Lines are compared by their sets of character shingles. Each distinct line gets a
-MinHash signature; lines that agree on all hashes of a band meet in a bucket;
-within buckets the exact Jaccard similarity of the shingle sets decides which lines
-are linked. Of every component of linked lines, the occurrence with the smallest
+MinHash signature; lines that agree on all hashes of a band meet in a bucket. One bit
+of each hash is kept as a sketch of the line, and where the sketches of two lines differ
+in many bits, their texts need not be fetched. For the others the exact Jaccard
+similarity of the shingle sets decides which lines are linked. Of every component of linked lines, the occurrence with the smallest
 document id and line number stays, and the others are removed from their texts.
 
 Lines too short to have a shingle are linked to their exact copies only. Blank lines
@@ -30,6 +31,9 @@ SIMILARITY = 0.8
 #: unrelated lines of one language, which share many short shingles, seldom agree on all hashes of a band.
 BANDS = 12
 BAND_HASHES = 5
+#: Bits in which the sketches of similar lines may differ. Of the 55 hashes outside the band they met in, a pair
+#: at the similarity threshold differs in 5.5 bits on average, and in more than 14 once in some 3,000 pairs.
+SKETCH_BITS = 14
 #: Lines hashed at once, few enough that their shingles stay in the processor's cache.
 BLOCK = 256
 #: Bytes of a line from which on its shingles are held as numbers.
@@ -59,34 +63,41 @@ def shingle_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[inside], ends - lengths - (SHINGLE - 1) * np.arange(len(lines))
 
 
-def minhash_bands(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A row of bucket keys for each set of shingle hashes; sets begin at ``starts``, and none is empty."""
+def minhash_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A row of bucket keys, and last the sketch, for each set of shingle hashes; sets begin at ``starts``, none is empty."""
     random = np.random.default_rng(7).integers(1 << 32, size=(BANDS, BAND_HASHES, 2), dtype=np.uint32)
-    keys, mixed = np.empty((len(starts), BANDS), np.uint64), np.empty_like(hashes)
+    keys, mixed = np.zeros((len(starts), BANDS + 1), np.uint64), np.empty_like(hashes)
     for band in range(BANDS):
         key = np.full(len(starts), band + 1, np.uint64)
         for factor, offset in random[band]:
             np.bitwise_xor(hashes, offset, out=mixed)
             np.multiply(mixed, factor | np.uint32(1), out=mixed)
-            key = (key ^ np.minimum.reduceat(mixed, starts)) * np.uint64(0x9E3779B97F4A7C15)
+            least = np.minimum.reduceat(mixed, starts)
+            keys[:, BANDS] = keys[:, BANDS] << np.uint64(1) | (least * np.uint32(0x9E3779B1)) >> np.uint32(31)
+            key = (key ^ least) * np.uint64(0x9E3779B97F4A7C15)
             key ^= key >> np.uint64(29)
         keys[:, band] = key
     return keys.view(np.int64)
 
 
+def minhash_bands(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Only the bucket keys of ``minhash_keys``."""
+    return minhash_keys(hashes, starts)[:, :BANDS]
+
+
 def band_keys(lines: list[bytes]) -> np.ndarray:
-    """A row of bucket keys for each line of at least ``SHINGLE`` bytes."""
-    blocks = [minhash_bands(*shingle_hashes(lines[at : at + BLOCK])) for at in range(0, len(lines), BLOCK)]
-    return np.concatenate([np.empty((0, BANDS), np.int64), *blocks])
+    """A row of bucket keys, and last the sketch, for each line of at least ``SHINGLE`` bytes."""
+    blocks = [minhash_keys(*shingle_hashes(lines[at : at + BLOCK])) for at in range(0, len(lines), BLOCK)]
+    return np.concatenate([np.empty((0, BANDS + 1), np.int64), *blocks])
 
 
 def line_places(docs: DataFrame) -> DataFrame:
-    """``line, doc_id, line_no, bands`` for each line that is not blank.
+    """``line, doc_id, line_no, bands, sketch`` for each line that is not blank.
 
-    ``line`` is a 64-bit hash of the normal line; ``bands`` is null where the batch
-    has had the line before, and where the line is too short to have a shingle.
+    ``line`` is a 64-bit hash of the normal line; ``bands`` and ``sketch`` are null where
+    the batch has had the line before, and where the line is too short to have a shingle.
     """
-    fields = "line long, doc_id long, line_no int, bands array<long>"
+    fields = "line long, doc_id long, line_no int, bands array<long>, sketch long"
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest as digest
@@ -110,10 +121,13 @@ def line_places(docs: DataFrame) -> DataFrame:
                 first = np.array(first)
                 sizes = np.where(first, BANDS, 0)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32(), mask=np.append(~first, False))
-                bands = pa.ListArray.from_arrays(offsets, pa.array(band_keys(new).ravel()))
+                keys = band_keys(new)
+                bands = pa.ListArray.from_arrays(offsets, pa.array(keys[:, :BANDS].ravel()))
+                sketch = np.zeros(len(first), np.int64)
+                sketch[first] = keys[:, BANDS]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(line, pa.int64()), pa.array(doc_id, pa.int64()), pa.array(number, pa.int32()), bands],
-                    names=["line", "doc_id", "line_no", "bands"],
+                    [pa.array(line, pa.int64()), pa.array(doc_id, pa.int64()), pa.array(number, pa.int32()), bands, pa.array(sketch, mask=~first)],
+                    names=["line", "doc_id", "line_no", "bands", "sketch"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(places, fields)
@@ -182,6 +196,32 @@ def similar_pairs(lines: list[bytes], starts: np.ndarray, ends: np.ndarray) -> t
     return np.array(a, int), np.array(b, int)
 
 
+def with_partners(tile: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by tile, have a row in their tile whose sketch differs in few bits. Lines are unique in a tile."""
+    found = np.zeros(len(tile), bool)
+    first, ends = np.arange(len(tile)), group_bounds(tile)[1]
+    for step in range(1, len(tile)):
+        first = first[first + step < ends[first]]
+        if not len(first):
+            break
+        near = first[np.bitwise_count(sketch[first].view(np.uint64) ^ sketch[first + step].view(np.uint64)) <= SKETCH_BITS]
+        found[near] = found[near + step] = True
+    return found
+
+
+def likely_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``tile, line`` of the lines that may be similar to another line of their tile, each once."""
+    for table in in_whole_groups(batches, "tile"):
+        tile, line, sketch = (table[c].to_numpy() for c in ("tile", "line", "sketch"))
+        order = np.lexsort((line, tile))
+        tile, line, sketch = tile[order], line[order], sketch[order]
+        once = np.ones(len(tile), bool)
+        once[1:] = (tile[1:] != tile[:-1]) | (line[1:] != line[:-1])
+        tile, line, sketch = tile[once], line[once], sketch[once]
+        found = with_partners(tile, sketch)
+        yield pa.RecordBatch.from_arrays([pa.array(tile[found]), pa.array(line[found])], names=["tile", "line"])
+
+
 def line_links(docs: DataFrame, places: DataFrame, partitions: int) -> DataFrame:
     """Links ``a, b`` that connect all similar lines that met in a bucket."""
 
@@ -193,8 +233,9 @@ def line_links(docs: DataFrame, places: DataFrame, partitions: int) -> DataFrame
             linked = root != np.arange(len(root))
             yield pa.RecordBatch.from_arrays([pa.array(line[linked]), pa.array(line[root[linked]])], names=["a", "b"])
 
-    members = places.where("bands IS NOT NULL").select("line", F.explode("bands").alias("bucket"))
-    tiles = materialize(tiled_buckets(members, "line", partitions, CHUNK).select("tile", "line").distinct(), "line-tiles")
+    members = places.where("bands IS NOT NULL").select("line", "sketch", F.explode("bands").alias("bucket"))
+    met = tiled_buckets(members, "line", partitions, CHUNK).select("tile", "line", "sketch").sortWithinPartitions("tile")
+    tiles = materialize(met.mapInArrow(likely_members, "tile long, line long"), "line-tiles")
     # Bands often bring the same lines together; each set of lines is compared once.
     sets = tiles.groupBy("tile").agg(F.count("*").alias("n"), F.sum(F.xxhash64("line").cast("decimal(38,0)")).alias("sum"))
     once = sets.where("n > 1").groupBy("n", "sum").agg(F.min("tile").alias("tile")).select("tile")

@@ -95,7 +95,9 @@ def test_bands_find_nearly_all_similar_lines():
         a, b = (" ".join(x).encode() for x in (line, other))
         if len(line_dedup.similar_pairs([a, b], np.zeros(2, int), np.full(2, 2))[0]):
             similar += 1
-            met += bool((np.equal(*line_dedup.band_keys([a, b]))).any())
+            keys = line_dedup.band_keys([a, b])
+            bands, sketches = keys[:, :-1], keys[:, -1].copy()
+            met += bool(np.equal(*bands).any() and line_dedup.with_partners(np.zeros(2, int), sketches).all())
     assert similar > 100 and met >= 0.97 * similar
 
 
@@ -104,3 +106,32 @@ def test_lines_with_one_changed_character_are_linked(spark):
     rows = [(1, line), (2, line.replace("dawn", "dawm")), (3, "the goat kept the harvest at down and gave back my light")]
     got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in got} == {1: line, 2: "", 3: rows[2][1]}
+
+
+def test_kept_lines_equal_those_of_a_comparison_of_all_pairs(spark):
+    rng = random.Random(21)
+    originals = [words(rng, rng.randint(8, 40)) for _ in range(60)]
+    lines = []
+    for _ in range(300):
+        line = originals[rng.randrange(60)].split()
+        if rng.random() < 0.7:  # one word changed, so that copies of short lines are less similar
+            line[rng.randrange(len(line))] = words(rng, 1)
+        lines.append(" ".join(line))
+    rows = [(i, "\n".join(lines[i * 5 : i * 5 + 5])) for i in range(60)]
+    sets = [{line[i : i + 5] for i in range(len(line) - 4)} for line in lines]
+    root = list(range(len(lines)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if root[i] != root[j] and len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    want = {i: "\n".join(lines[k] for k in range(i * 5, i * 5 + 5) if root[k] == k) for i in range(60)}
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(7))
+    assert 60 < sum(root[k] == k for k in range(300)) < 290
+    assert {r.doc_id: r.text for r in got.collect()} == want
+
+
+def test_sketches_are_compared_within_their_tile_only():
+    tile = np.array([1, 1, 1, 2, 3, 3])
+    sketch = np.array([0, (1 << 40) - 1, 7, 7, 5, 5])
+    assert line_dedup.with_partners(tile, sketch).tolist() == [True, False, True, False, True, True]
