@@ -13,7 +13,7 @@ separate paragraphs and always stay.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,8 +36,9 @@ BAND_HASHES = 5
 SKETCH_BITS = 14
 #: Lines hashed at once, few enough that their shingles stay in the processor's cache.
 BLOCK = 256
-#: Bytes of a line from which on its shingles are held as numbers.
+#: Groups with a line of more bytes are compared one by one, others in blocks of so many bytes, which stay in the cache.
 LONG_LINE = 2000
+COMPARED_BYTES = 150_000
 #: Lines in a chunk of a large bucket.
 CHUNK = 256
 
@@ -153,47 +154,109 @@ def line_texts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(texts, "line long, words binary")
 
 
-def shingle_sets(lines: list[bytes]) -> tuple[list, Callable]:
-    """The shingles of each line, and a function that counts those two lines share.
+def long_shingles(line: bytes) -> np.ndarray:
+    """The different shingles of a line as sorted numbers."""
+    data = np.frombuffer(line, np.uint8)
+    keys = np.zeros(len(data) - SHINGLE + 1, np.uint64)
+    for i in range(SHINGLE):
+        keys = keys << np.uint64(8) | data[i : i + len(keys)]
+    return np.unique(keys)
+
 
-    Sets of bytes are fastest for common lines but take over 60 bytes a shingle; if any
-    line is long, sorted numbers hold the same shingles in 8.
+def similar_long_lines(lines: list[bytes]) -> tuple[list[int], list[int]]:
+    """What ``similar_pairs`` finds, for one group, holding little besides the shingles of its lines."""
+    a, b = [], []
+    sets, group = [long_shingles(line) for line in lines], list(range(len(lines)))
+    for i, own in enumerate(sets):
+        for j in range(i + 1, len(sets)):
+            other = sets[j]
+            if group[i] == group[j] or min(len(own), len(other)) < SIMILARITY * max(len(own), len(other)):
+                continue
+            shared = len(np.intersect1d(own, other, assume_unique=True))
+            if shared >= SIMILARITY * (len(own) + len(other) - shared):
+                a.append(i)
+                b.append(j)
+                old, new = group[j], group[i]
+                group = [new if g == old else g for g in group]
+    return a, b
+
+
+def similar_in_block(lines: list[bytes], starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``similar_pairs`` finds, for many small groups at once.
+
+    In each step the next line of every group is compared with the later ones it is not
+    connected to yet. Most groups are connected after the first step.
     """
-    if max(map(len, lines)) <= LONG_LINE:
-        return [{line[i : i + SHINGLE] for i in range(len(line) - SHINGLE + 1)} for line in lines], lambda a, b: len(a & b)
-    numbers = []
-    for line in lines:
-        data = np.frombuffer(line, np.uint8)
-        keys = np.zeros(len(data) - SHINGLE + 1, np.uint64)
-        for i in range(SHINGLE):
-            keys = keys << np.uint64(8) | data[i : i + len(keys)]
-        numbers.append(np.unique(keys))
-    return numbers, lambda a, b: len(np.intersect1d(a, b, assume_unique=True))
+    data = np.frombuffer(b"".join(lines) + bytes(SHINGLE - 1), np.uint8)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    keys = np.zeros(int(lengths.sum()), np.uint64)
+    for i in range(SHINGLE):
+        keys = keys << np.uint64(8) | data[i : i + len(keys)]
+    bits = np.uint64(8 * SHINGLE)
+    keys |= np.repeat(np.arange(len(lines), dtype=np.uint64), lengths) << bits
+    inside = np.ones(len(keys), bool)
+    for i in range(1, SHINGLE):
+        inside[np.cumsum(lengths) - i] = False
+    keys = np.sort(keys[inside])
+    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
+    at = np.searchsorted(keys, np.arange(len(lines) + 1, dtype=np.uint64) << bits)
+    size, root = np.diff(at), np.arange(len(lines))
+    slot_bits = max(10, int(len(keys)).bit_length() + 1)
+    slot = lambda k: (k * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - slot_bits)
+    slots = np.zeros(1 << slot_bits, np.uint64)
+    slots[slot(keys)] = keys
+    found_a, found_b, rows = [], [], np.arange(len(lines))
+    for step in range(int((ends - starts).max()) - 1):
+        pivot = starts + step
+        rows = rows[ends[rows] - starts[rows] > step + 1]
+        later = rows[rows > pivot[rows]]
+        later = later[root[later] != root[pivot[later]]]
+        own, other = size[pivot[later]], size[later]
+        later = later[np.minimum(own, other) >= SIMILARITY * np.maximum(own, other)]
+        if not len(later):
+            continue
+        n, first = size[later], np.cumsum(size[later]) - size[later]
+        places = np.repeat(at[later] - first, n) + np.arange(int(n.sum()))
+        asked = keys[places] & (np.uint64(1) << bits) - np.uint64(1) | np.repeat(pivot[later].astype(np.uint64), n) << bits
+        had = slots[slot(asked)] == asked
+        missed = np.flatnonzero(~had)  # not in the line, or pushed out of its slot by another shingle
+        had[missed] = keys[np.minimum(np.searchsorted(keys, asked[missed]), len(keys) - 1)] == asked[missed]
+        shared = np.add.reduceat(had, first, dtype=np.int64)
+        linked = later[shared >= SIMILARITY * (size[pivot[later]] + n - shared)]
+        found_a.append(pivot[linked])
+        found_b.append(linked)
+        root = smallest_linked(len(lines), np.concatenate(found_a), np.concatenate(found_b))
+    return np.concatenate([np.zeros(0, int), *found_a]), np.concatenate([np.zeros(0, int), *found_b])
 
 
 def similar_pairs(lines: list[bytes], starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of one group whose shingle sets have at least the similarity, by exact sets.
+    """Pairs that connect the lines of each group whose shingle sets have at least the similarity, by exact sets.
 
-    Lines already connected within the group are not compared again: the pairs found
-    connect the same lines as all similar pairs would.
+    Lines already connected within the group are not compared again: each connected
+    line is returned once, with the first line it is connected to.
     """
-    a, b = [], []
-    for start in np.unique(starts):
-        end = int(ends[start])
-        sets, in_common = shingle_sets(lines[start:end])
-        group = list(range(len(sets)))
-        for i, own in enumerate(sets):
-            for j in range(i + 1, len(sets)):
-                other = sets[j]
-                if group[i] == group[j] or min(len(own), len(other)) < SIMILARITY * max(len(own), len(other)):
-                    continue
-                shared = in_common(own, other)
-                if shared >= SIMILARITY * (len(own) + len(other) - shared):
-                    a.append(start + i)
-                    b.append(start + j)
-                    old, new = group[j], group[i]
-                    group = [new if g == old else g for g in group]
-    return np.array(a, int), np.array(b, int)
+    a, b = [np.zeros(0, int)], [np.zeros(0, int)]
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    at = 0
+    while at < len(lines):
+        end = int(ends[at])
+        if sizes[at:end].max() > LONG_LINE:
+            found = similar_long_lines(lines[at:end])
+        else:
+            held = sizes[at:end].sum()
+            while end < len(lines):  # more groups, as long as the block stays small
+                more = sizes[end : ends[end]]
+                held += more.sum()
+                if held > COMPARED_BYTES or more.max() > LONG_LINE:
+                    break
+                end = int(ends[end])
+            found = similar_in_block(lines[at:end], starts[at:end] - at, ends[at:end] - at)
+        a.append(np.array(found[0], int) + at)
+        b.append(np.array(found[1], int) + at)
+        at = end
+    root = smallest_linked(len(lines), np.concatenate(a), np.concatenate(b))
+    linked = np.flatnonzero(root != np.arange(len(lines)))
+    return root[linked], linked
 
 
 def with_partners(tile: np.ndarray, sketch: np.ndarray) -> np.ndarray:
@@ -229,13 +292,14 @@ def line_links(docs: DataFrame, places: DataFrame, partitions: int) -> DataFrame
         for table in in_whole_groups(batches, "tile"):
             starts, ends = group_bounds(table["tile"].to_numpy())
             line = table["line"].to_numpy()
-            root = smallest_linked(len(line), *similar_pairs(table["words"].to_pylist(), starts, ends))
-            linked = root != np.arange(len(root))
-            yield pa.RecordBatch.from_arrays([pa.array(line[linked]), pa.array(line[root[linked]])], names=["a", "b"])
-
-    members = places.where("bands IS NOT NULL").select("line", "sketch", F.explode("bands").alias("bucket"))
-    met = tiled_buckets(members, "line", partitions, CHUNK).select("tile", "line", "sketch").sortWithinPartitions("tile")
-    tiles = materialize(met.mapInArrow(likely_members, "tile long, line long"), "line-tiles")
+            first, linked = similar_pairs(table["words"].to_pylist(), starts, ends)
+            yield pa.RecordBatch.from_arrays([pa.array(line[linked]), pa.array(line[first])], names=["a", "b"])
+
+    signed = places.where("bands IS NOT NULL")
+    met = tiled_buckets(signed.select("line", F.explode("bands").alias("bucket")), "line", partitions, CHUNK).select("tile", "line")
+    # Most buckets hold one line; sketches are joined to what is left, so that they need not travel with every bucket key.
+    sketched = met.join(signed.select("line", "sketch").dropDuplicates(["line"]), "line").repartition(partitions, "tile")
+    tiles = materialize(sketched.sortWithinPartitions("tile").mapInArrow(likely_members, "tile long, line long"), "line-tiles")
     # Bands often bring the same lines together; each set of lines is compared once.
     sets = tiles.groupBy("tile").agg(F.count("*").alias("n"), F.sum(F.xxhash64("line").cast("decimal(38,0)")).alias("sum"))
     once = sets.where("n > 1").groupBy("n", "sum").agg(F.min("tile").alias("tile")).select("tile")
@@ -251,11 +315,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     places = materialize(line_places(docs.where("doc_id IS NOT NULL")), "line-places")
-    groups = connected_components(line_links(docs, places, partitions), "line-links")
-    grouped = places.select("line", "doc_id", "line_no").join(groups.withColumnRenamed("node", "line"), "line", "left")
+    groups = materialize(connected_components(line_links(docs, places, partitions), "line-links"), "line-groups")
+    grouped = places.select("line", "doc_id", "line_no").join(broadcast_if_small(groups.withColumnRenamed("node", "line")), "line", "left")
     grouped = grouped.select(F.coalesce("component", "line").alias("component"), F.struct("doc_id", "line_no").alias("place"))
     firsts = grouped.groupBy("component").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    extra = grouped.join(firsts.select("component", "first"), "component").where("place > first")
+    firsts = broadcast_if_small(materialize(firsts.select("component", "first"), "first-lines"))
+    extra = grouped.join(firsts, "component").where("place > first")
     return extra.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("removed"))
 
 
