@@ -66,19 +66,19 @@ def shingle_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def minhash_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A row of bucket keys, and last the sketch, for each set of shingle hashes; sets begin at ``starts``, none is empty."""
-    random = np.random.default_rng(7).integers(1 << 32, size=(BANDS, BAND_HASHES, 2), dtype=np.uint32)
-    keys, mixed = np.zeros((len(starts), BANDS + 1), np.uint64), np.empty_like(hashes)
-    for band in range(BANDS):
-        key = np.full(len(starts), band + 1, np.uint64)
-        for factor, offset in random[band]:
-            np.bitwise_xor(hashes, offset, out=mixed)
-            np.multiply(mixed, factor | np.uint32(1), out=mixed)
-            least = np.minimum.reduceat(mixed, starts)
-            keys[:, BANDS] = keys[:, BANDS] << np.uint64(1) | (least * np.uint32(0x9E3779B1)) >> np.uint32(31)
-            key = (key ^ least) * np.uint64(0x9E3779B97F4A7C15)
-            key ^= key >> np.uint64(29)
-        keys[:, band] = key
-    return keys.view(np.int64)
+    random = np.random.default_rng(7).integers(1 << 32, size=(BANDS * BAND_HASHES, 2), dtype=np.uint32)
+    least, mixed = np.empty((len(random), len(starts)), np.uint32), np.empty_like(hashes)
+    for row, (factor, offset) in zip(least, random):
+        np.bitwise_xor(hashes, offset, out=mixed)
+        np.multiply(mixed, factor | np.uint32(1), out=mixed)
+        np.minimum.reduceat(mixed, starts, out=row)
+    keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], len(starts), axis=1)
+    for i in range(BAND_HASHES):
+        keys = (keys ^ least[i::BAND_HASHES]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    bits = (least * np.uint32(0x9E3779B1) >> np.uint32(31)).astype(np.uint64)
+    sketch = np.bitwise_or.reduce(bits << np.arange(len(bits), dtype=np.uint64)[:, None], axis=0)
+    return np.vstack([keys, sketch]).T.copy().view(np.int64)
 
 
 def minhash_bands(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -295,7 +295,8 @@ def line_links(docs: DataFrame, places: DataFrame, partitions: int) -> DataFrame
             first, linked = similar_pairs(table["words"].to_pylist(), starts, ends)
             yield pa.RecordBatch.from_arrays([pa.array(line[linked]), pa.array(line[first])], names=["a", "b"])
 
-    signed = places.where("bands IS NOT NULL")
+    # The join by line implies the second condition; stated here, it lets both readers of the buckets share one shuffle.
+    signed = places.where("bands IS NOT NULL AND line IS NOT NULL")
     met = tiled_buckets(signed.select("line", F.explode("bands").alias("bucket")), "line", partitions, CHUNK).select("tile", "line")
     # Most buckets hold one line; sketches are joined to what is left, so that they need not travel with every bucket key.
     sketched = met.join(signed.select("line", "sketch").dropDuplicates(["line"]), "line").repartition(partitions, "tile")
