@@ -71,14 +71,14 @@ def count_distribution(per_patient: DataFrame, width: int = 1000) -> DataFrame:
 
 def orphan_readings(raw: DataFrame, patients: DataFrame) -> DataFrame:
     """Device-log pt_id values with no roster row, plus the NULL pt_id if present."""
-    per_id = raw.groupBy("pt_id").agg(
+    # Few records remain to be grouped. NULL keys never match, so a NULL pt_id survives the anti join.
+    orphans = raw.join(patients.select("pt_id"), "pt_id", "left_anti")
+    return orphans.groupBy("pt_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("record_id").alias("distinct_records"),
         F.min("upload_ts").alias("first_upload"),
         F.max("upload_ts").alias("last_upload"),
     )
-    # NULL keys never match, so a NULL pt_id survives the anti join.
-    return per_id.join(patients.select("pt_id"), "pt_id", "left_anti")
 
 
 def enrollment_coverage(raw: DataFrame, patients: DataFrame) -> DataFrame:
