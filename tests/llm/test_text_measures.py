@@ -70,6 +70,26 @@ def test_quality_rules_reject_symbols_among_words(spark):
     assert [i for i, r in got.items() if not r.kept] == [90] and not got[90].base_failed
 
 
+def test_spellings_tell_all_characters_apart():
+    spelled = quality_rules.spellings(np.array([ord(c) for c in " eж日"]))
+    assert len(np.unique(spelled)) == quality_rules.CHARACTERS
+    text = "Eж 日😀"
+    assert quality_rules.first_symbols(text, spelled).tolist() == [0, 2, 3, 4, 5]
+    assert len(quality_rules.ngram_keys(text, spelled)) == 9
+
+
+def test_quality_rules_read_other_scripts(spark):
+    # Texts are made up for the test; the last one has other letters of the same script in place of each.
+    rng = random.Random(5)
+    made = lambda parts: ["".join(rng.choice(parts) for _ in range(rng.randint(1, 4))) for _ in range(300)]
+    russian, english = made(["по", "ра", "сто", "ни", "ель", "ка", "ми"]), made(["ta", "re", "lo", "min", "sur", "ek", "pa"])
+    texts = [(" ".join(rng.choice(words) for _ in range(400)), lang) for words, lang in ((russian, "ru"), (english, "en")) for _ in range(60)]
+    texts.append(("".join(c if c == " " else chr(ord(c) ^ 6) for c in texts[0][0]), "ru"))
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string")
+    got = quality_rules.apply_quality_rules(docs).where("NOT kept").collect()
+    assert [(r.doc_id, r.base_failed) for r in got] == [(120, False)]
+
+
 def test_personal_data_patterns_and_field(spark, odd):
     # Addresses and numbers here are made up for the test.
     text = "Ask joe@mail.example.com or +1 (555) 010-9988, card 4111 1111 1111 1111, host 192.0.2.7 or 192.0.2.999. Ring (555) 010-2345 now"
