@@ -71,21 +71,30 @@ def incremental_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_windows(table: VersionedTable, received: DataFrame, upto: str | None = None) -> int:
-    """Apply the batches of ``received`` (clean readings with ``batch``) that the table lacks, ``upto`` one if given."""
-    touched = received.groupBy("batch").agg(F.collect_set("day").alias("days")).collect()
-    days_of = {r.batch: r.days for r in touched if upto is None or r.batch <= upto}
-    return apply_batches(table, days_of, lambda batch: windows_of_touched_days(received, batch, days_of[batch]))
+    """Apply the batches of ``received`` (clean readings with ``batch``) that the table lacks, ``upto`` one if given.
+
+    Only days that gain readings are read; naming them lets the scan skip all others.
+    """
+    done = table.versions()
+    if upto is not None:
+        received = received.where(F.col("batch") <= upto)
+    gaining = received.where(~F.col("batch").isin(done)).select("day").distinct().collect()
+    so_far = received.where(F.col("day").isin([r.day for r in gaining]))
+    return len(table.append_each(rebuilt_days(so_far, done)))
 
 
-def windows_of_touched_days(received: DataFrame, batch: str, days: list) -> DataFrame:
-    """``subject_id, day, windows`` of the patient-days that gain readings, from all readings received so far.
+def rebuilt_days(received: DataFrame, done: list[str]) -> DataFrame:
+    """``version, subject_id, day, windows``: for each batch not ``done``, the patient-days that gain readings by it.
 
-    Naming the days lets the scan skip all others.
+    Their windows come from all readings received up to that batch. Readings are
+    shuffled once for all batches; neighbouring days share a task, so that a batch is
+    written by few of them.
     """
-    so_far = received.where((F.col("batch") <= batch) & F.col("day").isin(days))
-    gaining = so_far.where(F.col("batch") == batch).select(F.col("subject_id").alias("gaining"), F.col("day").alias("on")).distinct()
-    rows = so_far.join(gaining, so_far["subject_id"].eqNullSafe(gaining["gaining"]) & (so_far["day"] == gaining["on"]), "left_semi")
-    return windows.windows_by_day(rows, 60)
+    days = windows.readings_by_day(received.repartitionByRange("day", "subject_id"), more=("batch",))
+    batches = F.array_except(F.array_distinct("readings.batch"), F.lit(done).cast("array<string>"))
+    versions = days.select("subject_id", "day", "readings", F.explode(batches).alias("version"))
+    so_far = versions.withColumn("readings", F.filter("readings", lambda r: r["batch"] <= F.col("version")))
+    return so_far.select("version", "subject_id", "day", windows.windows_of_readings(60).alias("windows"))
 
 
 def current_windows(table: VersionedTable) -> DataFrame:
