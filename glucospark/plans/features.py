@@ -6,7 +6,7 @@ are memoised per session so that the jobs below share one fit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucospark.operators import cleaning, insulin
@@ -124,7 +124,8 @@ def fitted_pipeline(spark: SparkSession, data_dir: str, variant: str, context_st
     dataset = prepared_dataset(spark, data_dir, context_steps)
     key = (dataset.path, variant)
     if key not in _FITTED:
-        _FITTED[key] = FeaturePipeline(variant).fit(dataset.split("train"))
+        fitted = [model for (path, _), model in _FITTED.items() if path == dataset.path]
+        _FITTED[key] = FeaturePipeline(variant).fit(dataset.split("train"), fitted=fitted)
     return _FITTED[key]
 
 
@@ -212,17 +213,21 @@ def pca_projected_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-ready features and scaled targets of every window for all five variants."""
-    seqs = prepared_dataset(spark, data_dir, 60).sequences
-    out = None
-    for variant, spec in VARIANTS.items():
-        m = fitted_pipeline(spark, data_dir, variant)
-        part = seqs.select(
-            F.lit(variant).alias("variant"), *KEY, "split", F.lit(spec.width).alias("width"),
-            m.features_col("x").alias("features"), m.target_scaler.transform_col("y").alias("ys"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Model-ready features and scaled targets of every window for all five variants.
+
+    Windows are read once; variants share insulin on board and scaled channels.
+    """
+    models = {variant: fitted_pipeline(spark, data_dir, variant) for variant in VARIANTS}
+    base, iob = models["base"], models["iob"]
+    seqs = prepared_dataset(spark, data_dir, 60).sequences.select(*KEY, "split", "x", with_iob("x").alias("x5"), base.target_scaler.transform_col("y").alias("ys"))
+    scaled = seqs.select(*KEY, "split", "ys", base.channel_scaler.transform_col("x").alias("s4"), iob.channel_scaler.transform_col("x5").alias("s5"))
+
+    def features(model: FeaturePipelineModel) -> Column:
+        channels = F.col("s5" if model.spec.iob else "s4")
+        return model.pca.transform_col(channels) if model.pca else channels
+
+    each = [F.struct(F.lit(v).alias("variant"), F.lit(m.spec.width).alias("width"), features(m).alias("features")) for v, m in models.items()]
+    return scaled.select(*KEY, "split", "ys", F.inline(F.array(*each))).select("variant", *KEY, "split", "width", "features", "ys")
 
 
 def scaled_l1_loss(spark: SparkSession, data_dir: str) -> DataFrame:
