@@ -14,6 +14,9 @@ their texts are counted. Which ones are frequent is told to the tasks by a bitma
 size. Rare phrases that share a frequent one's bit stay a while longer; counts and
 thresholds are exact.
 
+Both kinds of counts are dealt to tasks in shares, as compressed arrays in sorted order. These
+take a fraction of the room of a row for each phrase.
+
 Null texts are empty, and a null language is ``und``. Repeated rows count each, and an
 empty table has no phrases.
 """
@@ -43,6 +46,9 @@ BLOCK_WORDS = 25_000
 SLICE_BYTES = 1 << 17
 #: Pairs that a task counts at once.
 SHARE_PAIRS = 1 << 21
+#: Places whose phrases a task counts by text at once, and bytes of phrases that are added up before they are dealt.
+SHARE_PLACES = 1 << 22
+DEALT_BYTES = 1 << 26
 #: Bits of the bitmap of frequent phrases (16 MB).
 FILTER_BITS = 27
 
@@ -164,6 +170,85 @@ def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], np.append(starts, len(keys))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers, the first bytes of all before the second ones, since high bytes are mostly 0."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T
+    return pa.Codec("zstd").compress(planes.tobytes(), asbytes=True)
+
+
+def unpacked(data: pa.BinaryScalar, size: int, kind: type) -> np.ndarray:
+    """The ``size`` numbers that were ``packed``."""
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.Codec("zstd").decompress(data.as_buffer(), size * width), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+def added_up(phrases: list[pa.Array], counts: list[pa.Array]) -> pa.Table:
+    """``phrase, n_sum`` of each distinct phrase."""
+    return pa.table({"phrase": pa.chunked_array(phrases), "n": pa.chunked_array(counts)}).group_by("phrase").aggregate([("n", "sum")])
+
+
+def phrase_counts(relation: DataFrame, least: int) -> DataFrame:
+    """``lang, phrase, n`` of all phrases in the relation that occur ``least`` times or more.
+
+    Tasks add up their blocks and deal the phrases into shares by hash, in sorted order. The number of
+    shares grows with the relation.
+    """
+    share_bits = (relation.count() * BLOCK_WORDS // SHARE_PLACES).bit_length() + 1
+
+    def dealt(lang: str, phrases: list[pa.Array], counts: list[pa.Array]) -> pa.RecordBatch:
+        from xxhash import xxh64_intdigest as digest
+
+        found = added_up(phrases, counts).sort_by("phrase")
+        texts = found["phrase"].combine_chunks().cast(pa.binary())
+        shares = np.fromiter((digest(p, 7) for p in texts.to_pylist()), np.uint64, len(texts)) >> np.uint64(64 - share_bits)
+        order = np.argsort(shares, kind="stable")
+        shares, texts, totals = shares[order].astype(np.int64), texts.take(pa.array(order)), found["n_sum"].to_numpy()[order]
+        ends = np.frombuffer(texts.buffers()[1], np.int32)[: len(texts) + 1]
+        letters, lengths = texts.buffers()[2], np.diff(ends)
+        cuts = np.flatnonzero(np.append(True, shares[1:] != shares[:-1]))
+        parts = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(texts)]))
+        codec = pa.Codec("zstd")
+        columns = {
+            "lang": pa.array([lang] * len(parts), pa.string()),
+            "share": pa.array(shares[cuts]),
+            "size": pa.array([j - i for i, j in parts], pa.int32()),
+            "lengths": pa.array([packed(lengths[i:j]) for i, j in parts], pa.binary()),
+            "letters": pa.array([codec.compress(letters[int(ends[i]) : int(ends[j])], asbytes=True) for i, j in parts], pa.binary()),
+            "counts": pa.array([packed(totals[i:j]) for i, j in parts], pa.binary()),
+        }
+        return pa.RecordBatch.from_pydict(columns)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = defaultdict(lambda: ([], [])), 0
+        for batch in batches:
+            for lang, phrases, counts in zip(*batch.columns):
+                if len(phrases.values):
+                    for known, more in zip(waiting[lang.as_py()], (phrases.values, counts.values)):
+                        known.append(more)
+                        size += more.nbytes
+            if size >= DEALT_BYTES:
+                yield from (dealt(lang, *found) for lang, found in waiting.items())
+                waiting.clear()
+                size = 0
+        yield from (dealt(lang, *found) for lang, found in waiting.items())
+
+    def count(share: pa.Table) -> pa.Table:
+        phrases, counts = [], []
+        for size, lengths, letters, totals in zip(*(share[c] for c in ("size", "lengths", "letters", "counts"))):
+            size = size.as_py()
+            ends = np.append(0, np.cumsum(unpacked(lengths, size, np.int32))).astype(np.int32)
+            letters = pa.Codec("zstd").decompress(letters.as_buffer(), int(ends[-1]))
+            phrases.append(pa.Array.from_buffers(pa.string(), size, [None, pa.py_buffer(ends), letters]))
+            counts.append(pa.array(unpacked(totals, size, np.int64)))
+        found = added_up(phrases, counts)
+        found = found.filter(pa.array(found["n_sum"].to_numpy() >= least))
+        return pa.table({"lang": pa.array([share["lang"][0].as_py()] * len(found), pa.string()), "phrase": found["phrase"], "n": found["n_sum"]})
+
+    shares = relation.select("lang", "phrases", "counts").mapInArrow(deal, "lang string, share long, size int, lengths binary, letters binary, counts binary")
+    return shares.groupBy("lang", "share").applyInArrow(count, "lang string, phrase string, n long")
+
+
 def frequent_groups(relation: DataFrame, frequent: np.ndarray, least: int) -> np.ndarray:
     """A bitmap of the hashes of all pairs that the join finds ``least`` times or more.
 
@@ -179,8 +264,9 @@ def frequent_groups(relation: DataFrame, frequent: np.ndarray, least: int) -> np
         cuts = np.flatnonzero(np.append(True, shares[1:] != shares[:-1]))
         ends = [*cuts[1:], len(keys)]
         lows = keys.astype(np.uint32)
-        columns = [shares[cuts], *([c[i:j].tobytes() for i, j in zip(cuts, ends)] for c in (lows, counts))]
-        return pa.RecordBatch.from_arrays([pa.array(columns[0]), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["share", "hashes", "counts"])
+        gaps = [packed(np.diff(lows[i:j], prepend=np.uint32(0))) for i, j in zip(cuts, ends)]
+        columns = [pa.array(gaps, pa.binary()), pa.array([packed(counts[i:j]) for i, j in zip(cuts, ends)], pa.binary())]
+        return pa.RecordBatch.from_arrays([pa.array(shares[cuts]), pa.array(np.diff([*cuts, len(keys)]), pa.int32()), *columns], names=["share", "size", "gaps", "counts"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -195,13 +281,15 @@ def frequent_groups(relation: DataFrame, frequent: np.ndarray, least: int) -> np
             yield dealt(waiting)
 
     def count(share: pa.Table) -> pa.Table:
-        hashes, counts = (np.frombuffer(b"".join(share[c].to_pylist()), np.uint32) for c in ("hashes", "counts"))
+        sizes = share["size"].to_pylist()
+        hashes = np.concatenate([np.cumsum(unpacked(gaps, size, np.uint32), dtype=np.uint32) for gaps, size in zip(share["gaps"], sizes)])
+        counts = np.concatenate([unpacked(part, size, np.uint32) for part, size in zip(share["counts"], sizes)])
         order = np.argsort(hashes)
         found, starts = counted(hashes)
         totals = np.add.reduceat(counts[order].astype(np.int64), starts[:-1])
         return pa.table({"hash": found[totals >= least].astype(np.int64)})
 
-    shares = relation.select("lang", "phrases", "places").mapInArrow(deal, "share long, hashes binary, counts binary")
+    shares = relation.select("lang", "phrases", "places").mapInArrow(deal, "share long, size int, gaps binary, counts binary")
     return bitmap(shares.groupBy("share").applyInArrow(count, "hash long"))
 
 
@@ -239,7 +327,7 @@ def stored(relation: DataFrame, name: str) -> DataFrame:
     """The relation written to the shared folder, in row groups of a few blocks."""
     path = new_table_path(relation.sparkSession, name)
     with small_batches(relation.sparkSession):
-        relation.write.option("parquet.block.size", str(2 << 20)).parquet(path)
+        relation.write.option("parquet.block.size", str(2 << 20)).option("compression", "zstd").parquet(path)
     return relation.sparkSession.read.schema(relation.schema).parquet(path)
 
 
@@ -250,9 +338,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     totals = relation.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("total"))
     found = []
     for length in range(1, longest + 1):
-        groups = relation.select("lang", F.inline(F.arrays_zip(F.col("phrases").alias("phrase"), F.col("counts").alias("n"))))
-        counted = groups.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        found.append(materialize(counted.withColumn("words", F.lit(length)), f"frequent-{length}"))
+        with small_batches(docs.sparkSession):
+            found.append(materialize(phrase_counts(relation, least).withColumn("words", F.lit(length)), f"frequent-{length}"))
         if length < longest:
             frequent = bitmap(found[-1].select(F.xxhash64("phrase").alias("hash")))
             with small_batches(docs.sparkSession):

@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from glucospark.llm import phrases
 
 
@@ -53,3 +56,20 @@ def test_blocks_and_slices_do_not_show(monkeypatch):
     monkeypatch.setattr(phrases, "SLICE_BYTES", 64)
     parts = list(phrases.slices(text))
     assert b"".join(parts) == text and len(parts) > 5 and all(p.endswith(b".") for p in parts[:-1])
+
+
+def test_counts_take_little_room_on_their_way():
+    rng = np.random.default_rng(5)
+    hashes = np.sort(rng.integers(0, 1 << 32, 8000, np.uint32))
+    gaps = np.diff(hashes, prepend=np.uint32(0))
+    data = phrases.packed(gaps)
+    assert len(data) < 0.75 * gaps.nbytes
+    assert (np.cumsum(phrases.unpacked(pa.scalar(data, pa.binary()), 8000, np.uint32), dtype=np.uint32) == hashes).all()
+
+
+def test_phrases_are_counted_across_blocks_and_shares(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "DEALT_BYTES", 200)
+    monkeypatch.setattr(phrases, "SHARE_PLACES", 5000)
+    rows = [("en", ["a", "\u00e9 b", ""], [3, 1 << 30, 1]), ("en", ["\u00e9 b", "a"], [1 << 30, 1]), ("de", ["a"], [4]), ("en", ["\u00e9 b"], [1 << 30]), ("fr", [], [])]
+    relation = spark.createDataFrame([(*r, b"") for r in rows], phrases.RELATION).repartition(2)
+    assert sorted(map(tuple, phrases.phrase_counts(relation, 4).collect())) == [("de", "a", 4), ("en", "a", 4), ("en", "\u00e9 b", 3 << 30)]
