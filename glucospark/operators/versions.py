@@ -19,6 +19,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glucospark.operators.profiles import TASKS_PER_SPLIT
+
 
 class VersionedTable:
     """A folder of versions; ``column`` names the folders, and ``format`` is any file format Spark writes."""
@@ -80,9 +82,14 @@ def column_types(df: DataFrame) -> str:
 
 
 def latest_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str]) -> DataFrame:
-    """Per key, the row greatest in ``order_cols`` (a partial aggregate, no sort)."""
+    """Per key, the row greatest in ``order_cols`` (an aggregate, no sort), for a ``df`` just read from files.
+
+    Where nearly every row has a key of its own, all rows are shuffled, so they are dealt to more tasks
+    the larger the table is.
+    """
     payload = [c for c in df.columns if c not in key_cols]
-    best = df.groupBy(*key_cols).agg(F.max_by(F.struct(*payload), F.struct(*order_cols)).alias("_r"))
+    dealt = df.repartition(max(1, TASKS_PER_SPLIT * df.rdd.getNumPartitions()), *key_cols)
+    best = dealt.groupBy(*key_cols).agg(F.max_by(F.struct(*payload), F.struct(*order_cols)).alias("_r"))
     return best.select(*key_cols, *[F.col(f"_r.{c}").alias(c) for c in payload]).select(*df.columns)
 
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from glucospark.operators import profiles
 from glucospark.operators.features import FeaturePipeline
+from glucospark.operators.versions import latest_per_key
 from glucospark.plans import incremental
 from glucospark.sources import npy
 
@@ -32,6 +33,14 @@ def test_larger_logs_are_dealt_to_more_tasks(spark):
     assert profiles.duplicate_readings(log(2)).where("rows = 2 AND kind = 'reupload'").count() == 40
 
 
+def test_latest_rows_of_larger_tables_are_dealt_to_more_tasks(spark):
+    table = lambda splits: spark.range(0, 100, 1, splits).selectExpr("id % 60 AS record_id", "id AS upload_ts", "string(id) AS note")
+    newest = [latest_per_key(table(n), ["record_id"], ["upload_ts"]) for n in (2, 40)]
+    tasks = [int(re.search(r"hashpartitioning\(record_id.*?, (\d+)\)", plan(df))[1]) for df in newest]
+    assert tasks[1] == 20 * tasks[0]
+    assert sorted(r.upload_ts for r in newest[0].collect()) == list(range(40, 100))
+
+
 def test_decoded_files_stay_flat_arrays():
     one, two = np.arange(6.0).reshape(3, 2), np.ones((3, 2))
     column = npy.matrices([None, one, None, two], 3, 2)
